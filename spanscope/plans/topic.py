@@ -39,11 +39,43 @@ def message_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return shape_profile(messages(spark, data_dir))
 
 
+# Reference SQL (DuckDB dialect, table trace_messages) for duplicate_message_report.
+DUPLICATE_PAYLOADS_SQL = """
+WITH positions AS (
+    SELECT DISTINCT "partition", "offset", value
+    FROM trace_messages
+    WHERE value IS NOT NULL AND octet_length(value) > 0
+)
+SELECT min({'p': "partition", 'o': "offset"}).p AS first_partition,
+       min({'p': "partition", 'o': "offset"}).o AS first_offset,
+       count(*) AS copies,
+       octet_length(value) AS value_bytes
+FROM positions
+GROUP BY value
+HAVING count(*) >= 2
+"""
+
+
 def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads stored at several topic positions, byte for byte."""
     return duplicate_payloads(messages(spark, data_dir))
 
 
+# Reference SQL (DuckDB dialect, table trace_messages) for topic_offset_ranges.
+OFFSET_RANGES_SQL = """
+SELECT "partition",
+       min("offset") AS first_offset,
+       max("offset") AS last_offset,
+       count(DISTINCT "offset") AS records,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS repeated_rows,
+       min("timestamp") AS first_ts,
+       max("timestamp") AS last_ts
+FROM trace_messages
+GROUP BY "partition"
+"""
+
+
 def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: offsets read, records held, offsets missing and repeated rows."""
     return offset_ranges(messages(spark, data_dir))
