@@ -77,9 +77,12 @@ def test_kafka_options():
     assert batch["failOnDataLoss"] == "false"
 
 
-def test_record_schema_check(spark):
-    df = spark.createDataFrame([], "key binary, value binary, partition int, timestamp timestamp")
+def test_record_schema_check():
+    from pyspark.sql.types import StructType
+
+    no_offset = StructType.fromDDL("key binary, value binary, partition int, timestamp timestamp")
     with pytest.raises(ValueError, match="'offset'"):
-        check_record_schema(df.schema)
+        check_record_schema(no_offset)
+    text_partition = StructType.fromDDL("key binary, value binary, partition string, offset bigint, timestamp timestamp")
     with pytest.raises(ValueError, match="'partition'"):
-        check_record_schema(df.withColumn("partition", df["partition"].cast("string")).withColumn("offset", df["partition"].cast("bigint")).schema)
+        check_record_schema(text_partition)
