@@ -26,11 +26,15 @@ def files_of_format(files: DataFrame, file_format: str) -> DataFrame:
 
 
 def split_lines(files: DataFrame, content: str = "content", keep=("path",)) -> DataFrame:
-    """One row per line of each file: the ``keep`` columns, line_no (1-based) and line."""
-    pieces = F.split(F.col(content), LINE_BREAK, -1)
-    exploded = files.select(*keep, F.size(pieces).alias("_n"), F.posexplode(pieces).alias("_pos", "line"))
-    # The piece after a final terminator (or the only piece of an empty file) is not a line.
-    return exploded.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == ""))).select(
+    """One row per line of each file: the ``keep`` columns, line_no (1-based) and line.
+
+    One final terminator is cut off before splitting, so it adds no empty line; an
+    empty file gives no split at all.  The split is the generator's only input, so it
+    runs once per file (a size() beside it would be re-evaluated for every line).
+    """
+    body = F.regexp_replace(F.col(content), r"(\r\n|\r|\n)\z", "")
+    pieces = F.when(F.col(content) != "", F.split(body, LINE_BREAK, -1))
+    return files.select(*keep, F.posexplode(pieces).alias("_pos", "line")).select(
         *keep, (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
     )
 
