@@ -62,13 +62,20 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
         F.xxhash64("value").alias("h"),
         F.octet_length("value").cast("bigint").alias("value_bytes"),
     )
-    pos = F.struct("partition", "offset")
+    # Fixed-width min/max keep this first, full-table aggregate hash-based; a group covers
+    # two positions exactly when its partitions or its offsets are not all equal.
     candidates = (
         vals.groupBy("h", "value_bytes")
-        .agg(F.min(pos).alias("lo"), F.max(pos).alias("hi"))
-        .where(F.col("lo") != F.col("hi"))
+        .agg(
+            F.min("partition").alias("p0"),
+            F.max("partition").alias("p1"),
+            F.min("offset").alias("o0"),
+            F.max("offset").alias("o1"),
+        )
+        .where((F.col("p0") != F.col("p1")) | (F.col("o0") != F.col("o1")))
         .select("h", "value_bytes")
     )
+    pos = F.struct("partition", "offset")
     suspects = vals.join(candidates, ["h", "value_bytes"], "left_semi").dropDuplicates(["partition", "offset"])
     return (
         suspects.groupBy("h", "value_bytes", "value")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanscope.functions.json import is_single_json_value
 from spanscope.sources.text import PEOPLE_JSON, split_lines, utf16_length
 
 
@@ -28,7 +29,10 @@ def people_from_json(files: DataFrame) -> DataFrame:
 
     A file whose content is not a JSON array of objects gives no rows.
     """
-    parsed = F.from_json(F.col("content"), f"array<{PEOPLE_JSON.simpleString()}>")
+    parsed = F.when(
+        is_single_json_value(F.col("content")),
+        F.from_json(F.col("content"), f"array<{PEOPLE_JSON.simpleString()}>"),
+    )
     return (
         files.select("path", F.posexplode(parsed).alias("position", "p"))
         .select("path", "position", F.col("p.name").alias("name"), F.col("p.age").alias("age"))
