@@ -111,3 +111,20 @@ def request_trace_join(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("span_count"), F.lit(0)).alias("span_count"),
         F.coalesce(F.col("service_count"), F.lit(0)).alias("service_count"),
     )
+
+
+def json_dynamic_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request bodies parsed without a schema into variants; bad JSON gives null.
+
+    The variant is returned as normalised JSON text beside its top-level type.
+    """
+    from spanscope.functions.json import is_single_json_value
+
+    body = F.col("body")
+    v = F.when(is_single_json_value(body), F.try_parse_json(body))
+    return (
+        parsed(spark, data_dir)
+        .where(body.isNotNull())
+        .select("path", "line_no", v.alias("v"))
+        .select("path", "line_no", F.to_json("v").alias("json"), F.schema_of_variant("v").alias("json_type"))
+    )

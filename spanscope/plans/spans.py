@@ -221,3 +221,85 @@ def late_span_report(spark: SparkSession, data_dir: str, threshold_us: int = 3_6
 def span_time_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans per (service, time-quality class) before any span is dropped."""
     return time_quality(_decoded_with_broker_ts(spark, data_dir, ("timestamp", "localEndpoint"), keep=()))
+
+
+# ---------------------------------------------------------------- per-message views and single filters
+
+
+def span_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per record with its payload parsed as a single span object.
+
+    Never drops a record: a list, malformed text or blank payload gives a struct of
+    nulls (or null), as ``from_json`` with the object schema does.
+    """
+    from spanscope.functions.json import raw_text
+    from spanscope.schemas import SPAN
+
+    return messages(spark, data_dir).select("partition", "offset", F.from_json(raw_text("value"), SPAN).alias("span"))
+
+
+def span_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-record span object with its ten fields lifted to columns."""
+    return span_parse(spark, data_dir).select("partition", "offset", "span.*")
+
+
+def span_list_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record decoded as a span list (an object is a list of one); null when undecodable."""
+    from spanscope.operators.decode import parsed_spans, span_count
+
+    parsed = parsed_spans("value")
+    return messages(spark, data_dir).select(
+        "partition",
+        "offset",
+        F.filter(parsed, lambda s: s.isNotNull()).alias("spans"),
+        span_count(parsed).alias("span_count"),
+    )
+
+
+def _all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return span_table(spark, data_dir)
+
+
+def filter_recent(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Spans at or after the 23-hour cutoff before as_of; no upper bound."""
+    return filters.recent(_all_fields(spark, data_dir), as_of)
+
+
+def filter_not_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans whose kind is present and not CLIENT."""
+    return filters.not_kind(_all_fields(spark, data_dir), "CLIENT")
+
+
+def filter_not_name(spark: SparkSession, data_dir: str, name: str = "get") -> DataFrame:
+    """Spans whose name is present and not exactly ``name``."""
+    return filters.not_name(_all_fields(spark, data_dir), name)
+
+
+def filter_named_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans whose name is present and neither get nor post."""
+    return filters.named(_all_fields(spark, data_dir))
+
+
+def filter_name_literals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans whose name is present and none of post, get or the text null."""
+    return filters.named(_all_fields(spark, data_dir), ("post", "get", "null"))
+
+
+def filter_older(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Spans at or before the cutoff, a missing time counting as the epoch; ten fields."""
+    return filters.older(_all_fields(spark, data_dir), as_of)
+
+
+def filter_kind(spark: SparkSession, data_dir: str, kind: str = "SERVER") -> DataFrame:
+    """Spans of exactly one kind; ten fields."""
+    return filters.of_kind(_all_fields(spark, data_dir), kind)
+
+
+def filter_tag(spark: SparkSession, data_dir: str, key: str = "http.method", value: str = "POST") -> DataFrame:
+    """Spans whose tag ``key`` equals ``value``; ten fields."""
+    return filters.tag_equals(_all_fields(spark, data_dir), key, value)
+
+
+def filter_service(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
+    """Spans reported by one service (local endpoint); ten fields."""
+    return filters.of_service(_all_fields(spark, data_dir), service)

@@ -34,3 +34,10 @@ def json_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """People rows from CSV files with a header line and CRLF line ends."""
     return text.people_from_csv(_files(spark, data_dir, "csv"))
+
+
+def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service log files as lines: path, line_no and the line without its terminator."""
+    from spanscope.sources.text import split_lines
+
+    return split_lines(_files(spark, data_dir, "log"))

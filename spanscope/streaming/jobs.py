@@ -238,3 +238,99 @@ def stream_request_hourly_counts(
     lines = spark.readStream.schema(REQUEST_LINE).option("pathGlobFilter", REQUEST_FILES).parquet(data_dir)
     run_to_end(epochs_to_folder(request_hourly_counts_stream(lines), out, ckpt, "update"))
     return latest_by_key(spark, out, ["hour_start_ms", "method"], ["requests"])
+
+
+# ---------------------------------------------------------------- record feeds and micro-batch jobs
+
+
+def record_stream(messages: DataFrame) -> DataFrame:
+    """The record columns of a topic stream: partition, offset, key as text, value, broker_ts."""
+    from spanscope.sources.topic import topic_records
+
+    return topic_records(messages)
+
+
+def topic_scan_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """The topic replayed from its earliest record and followed, landed as records."""
+    out, ckpt = _paths(spark, "topic_records", out_dir, checkpoint)
+    run_to_end(append_to_folder(record_stream(_topic(spark, data_dir)), out, ckpt))
+    return spark.read.parquet(out)
+
+
+def topic_tail_stream(
+    spark: SparkSession,
+    data_dir: str,
+    start: dict | None = None,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Only records at or after the start offsets (default: the end of every partition)."""
+    out, ckpt = _paths(spark, "topic_tail", out_dir, checkpoint)
+    s = _topic(spark, data_dir)
+    first = F.lit(None).cast("bigint")
+    for p, off in sorted((start or {}).items()):
+        first = F.when(F.col("partition") == int(p), F.lit(int(off))).otherwise(first)
+    run_to_end(append_to_folder(record_stream(s.where(F.col("offset") >= first)), out, ckpt))
+    return spark.read.schema("partition int, offset bigint, key string, value binary, broker_ts timestamp").parquet(out)
+
+
+def micro_batch_counts(batch: DataFrame) -> DataFrame:
+    """Messages and decoded spans of one micro-batch (undecodable messages counted)."""
+    n = span_count(parsed_spans("value", ("id",)))
+    return batch.agg(F.count(F.lit(1)).alias("message_count"), F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("span_count"))
+
+
+def run_micro_batches(
+    spark: SparkSession,
+    messages: DataFrame,
+    out: str,
+    checkpoint: str,
+    processing_time: str | None = "5 seconds",
+    show: bool = False,
+):
+    """Every trigger interval, count the new batch's messages and spans into ``out/epoch=<id>``.
+
+    An idle interval runs no batch and writes no row.  With ``show`` each batch's
+    decoded lists and counts are printed on the driver (for small feeds only).
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = micro_batch_counts(batch)
+        counts.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
+        if show:
+            batch.select("partition", "offset", parsed_spans("value").alias("spans")).show(truncate=False)
+            counts.show()
+
+    w = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
+    w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
+    return w.start()
+
+
+def micro_batch_result(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out).select(
+        F.col("epoch").cast("bigint").alias("batch_id"), "message_count", "span_count"
+    )
+
+
+def stream_micro_batch_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Per micro-batch message and span counts, draining the table (never cumulative)."""
+    out, ckpt = _paths(spark, "micro_batches", out_dir, checkpoint)
+    run_to_end(run_micro_batches(spark, _topic(spark, data_dir), out, ckpt, processing_time=None))
+    return micro_batch_result(spark, out)
+
+
+def stream_timed_batches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """The micro-batch job on a 5-second processing-time trigger, stopped once caught up."""
+    out, ckpt = _paths(spark, "timed_batches", out_dir, checkpoint)
+    q = run_micro_batches(spark, _topic(spark, data_dir), out, ckpt, processing_time="5 seconds")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    return micro_batch_result(spark, out)
