@@ -39,7 +39,7 @@ def message_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return shape_profile(messages(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, table trace_messages) for duplicate_message_report.
+# The same result in SQL (DuckDB dialect, table trace_messages); tests compare the job with it.
 DUPLICATE_PAYLOADS_SQL = """
 WITH positions AS (
     SELECT DISTINCT "partition", "offset", value
@@ -61,7 +61,7 @@ def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_payloads(messages(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, table trace_messages) for topic_offset_ranges.
+# The same result in SQL (DuckDB dialect, table trace_messages); tests compare the job with it.
 OFFSET_RANGES_SQL = """
 SELECT "partition",
        min("offset") AS first_offset,
