@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from spanscope.functions.time import clock_label, hour_start_ms, local_time
 from spanscope.operators import requests as rq
 from spanscope.operators.filters import service_col
-from spanscope.plans.inputs import span_table, table
+from spanscope.plans.inputs import request_lines, span_table
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "request_log_lines")
+    return request_lines(spark, data_dir)
 
 
 def parsed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spanscope.operators import text
-from spanscope.plans.inputs import table
+from spanscope.plans.inputs import text_files
 from spanscope.sources.text import files_of_format
 
 
 def _files(spark: SparkSession, data_dir: str, fmt: str) -> DataFrame:
-    return files_of_format(table(spark, data_dir, "text_files"), fmt)
+    return files_of_format(text_files(spark, data_dir), fmt)
 
 
 def text_line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,13 @@ def topic_scan_batch(spark: SparkSession, data_dir: str, kafka: KafkaTopic | Non
     With ``kafka`` the records come from the broker (brokers, topic and security
     settings are parameters); otherwise from the trace_messages table.
     """
-    src = read_kafka(spark, kafka) if kafka is not None else messages(spark, data_dir)
+    src = read_kafka(spark, kafka) if kafka is not None else messages(spark, data_dir, spread=False)
     return topic_records(src)
 
 
 def payload_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's payload as UTF-8 text; invalid bytes become U+FFFD."""
-    return messages(spark, data_dir).select("partition", "offset", _payload_text("value").alias("text"))
+    return messages(spark, data_dir, spread=False).select("partition", "offset", _payload_text("value").alias("text"))
 
 
 def span_decode_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ HAVING count(*) >= 2
 
 def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads stored at several topic positions, byte for byte."""
-    return duplicate_payloads(messages(spark, data_dir))
+    return duplicate_payloads(messages(spark, data_dir, spread=False))
 
 
 # The same result in SQL (DuckDB dialect, table trace_messages); tests compare the job with it.
@@ -78,7 +78,7 @@ GROUP BY "partition"
 
 def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: offsets read, records held, offsets missing and repeated rows."""
-    return offset_ranges(messages(spark, data_dir))
+    return offset_ranges(messages(spark, data_dir, spread=False))
 
 
 
@@ -90,5 +90,5 @@ def latest_record_ms(spark: SparkSession, data_dir: str) -> int | None:
     """
     from pyspark.sql import functions as F
 
-    row = messages(spark, data_dir).agg(F.max(F.unix_millis("timestamp")).alias("ms")).first()
+    row = messages(spark, data_dir, spread=False).agg(F.max(F.unix_millis("timestamp")).alias("ms")).first()
     return None if row is None else row["ms"]

@@ -118,3 +118,17 @@ def topic_records(messages: DataFrame) -> DataFrame:
         "value",
         F.col("timestamp").alias("broker_ts"),
     )
+
+
+def spread_small_scan(df: DataFrame, keys=("partition", "offset")) -> DataFrame:
+    """Hash-spread a scan that has fewer splits than the cluster has task slots.
+
+    JSON parsing is CPU-bound per row; a small table stored in one or two Parquet row
+    groups would otherwise be parsed by one or two tasks.  A large table already has
+    more splits than slots and is returned unchanged, so no shuffle is added at scale.
+    Hashing on ``keys`` keeps the placement deterministic for task retries.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
