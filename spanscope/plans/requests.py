@@ -51,11 +51,40 @@ def request_clock_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.timed(parsed(spark, data_dir)).select("path", "line_no", "time", clock_label("time").alias("clock"))
 
 
+# The same result in SQL (DuckDB dialect, table request_log_lines, session time zone UTC);
+# tests compare the job with it.
+REQUEST_HOURLY_COUNTS_SQL = """
+WITH r AS (
+    SELECT value ->> '$.method' AS method,
+           CASE WHEN json_type(value, '$.time') IN ('UBIGINT', 'BIGINT')
+                THEN CAST(value ->> '$.time' AS BIGINT) END AS time
+    FROM request_log_lines
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+)
+SELECT time - (((time % 3600000) + 3600000) % 3600000) AS hour_start_ms, method, count(*) AS requests
+FROM r
+WHERE time IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def request_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per local hour and HTTP method as written."""
     return rq.hourly_method_counts(parsed(spark, data_dir))
 
 
+# The same result in SQL (DuckDB dialect, table request_log_lines); tests compare the job with it.
+REQUEST_PATH_COUNTS_SQL = """
+SELECT value ->> '$.method' AS method,
+       value ->> '$.path' AS request_path,
+       count(*) AS requests,
+       count(DISTINCT value ->> '$.remoteAddress') AS clients
+FROM request_log_lines
+WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+GROUP BY ALL
+"""
+
+
 def request_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and distinct clients per method and request path."""
     return (
@@ -65,6 +94,24 @@ def request_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The same result in SQL (DuckDB dialect, table request_log_lines); tests compare the job with it.
+REQUEST_SESSION_COUNTS_SQL = """
+WITH r AS (
+    SELECT value ->> '$.cookie.session[0].value' AS session,
+           value ->> '$.remoteAddress' AS address,
+           CASE WHEN json_type(value, '$.time') IN ('UBIGINT', 'BIGINT')
+                THEN CAST(value ->> '$.time' AS BIGINT) END AS time
+    FROM request_log_lines
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+)
+SELECT session, count(*) AS requests, count(DISTINCT address) AS addresses,
+       min(time) AS first_time, max(time) AS last_time
+FROM r
+WHERE session IS NOT NULL
+GROUP BY session
+"""
+
+
 def request_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, distinct addresses and time range per session cookie."""
     r = parsed(spark, data_dir).withColumn("session", rq.session_cookie(F.col("cookie")))

@@ -18,6 +18,17 @@ def text_line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.line_lengths(_files(spark, data_dir, "log"))
 
 
+# The same result in SQL (DuckDB dialect, table text_files); tests compare the job with it.
+# UTF-16 length = code points + code points beyond U+FFFF; terminators are the CR and LF characters.
+TEXT_TOTAL_LENGTH_SQL = r"""
+SELECT CAST(coalesce(sum(length(regexp_replace(content, '[\r\n]', '', 'g'))
+                         + length(regexp_replace(content, '[^\x{10000}-\x{10FFFF}]', '', 'g'))), 0) AS BIGINT)
+       AS total_length
+FROM text_files
+WHERE file_format = 'log'
+"""
+
+
 def text_total_length(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
     """Total UTF-16 length of all lines of the service log files; printed when ``show``."""
     out = text.total_length(_files(spark, data_dir, "log"))
