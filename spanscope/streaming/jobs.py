@@ -62,16 +62,19 @@ def busiest_hours_stream(messages: DataFrame, service: str, as_of=None) -> DataF
     return reports.busiest_hours(reports.count_by(reports.with_hour(s), "time"))
 
 
-def slice_counts_stream(messages: DataFrame, slice_seconds: int = 5) -> DataFrame:
-    """Messages and decoded spans per slice of the record time (all records counted)."""
-    start = F.timestamp_seconds(
-        F.floor(F.unix_micros("timestamp") / F.lit(slice_seconds * 1_000_000)) * slice_seconds
-    )
+def slice_counts_stream(messages: DataFrame, slice_seconds: int = 5, watermark: str = "1 hour") -> DataFrame:
+    """Messages and decoded spans per slice of the record (arrival) time, all records counted.
+
+    Arrival times only move forward, so a slice is final once the watermark passes it
+    and its state is dropped; state stays bounded on an endless stream.
+    """
     n = span_count(parsed_spans("value", ("id",)))
     return (
-        messages.select(start.alias("batch_start"), n.alias("n"))
-        .groupBy("batch_start")
+        messages.withWatermark("timestamp", watermark)
+        .select("timestamp", n.alias("n"))
+        .groupBy(F.window("timestamp", f"{slice_seconds} seconds"))
         .agg(F.count(F.lit(1)).alias("message_count"), F.sum("n").cast("bigint").alias("span_count"))
+        .select(F.col("window.start").alias("batch_start"), "message_count", "span_count")
     )
 
 
