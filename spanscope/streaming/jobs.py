@@ -25,6 +25,7 @@ from spanscope.streaming.sinks import (
     latest_by_key,
     latest_epoch,
     run_to_end,
+    write_batch_once,
 )
 
 TOPIC_FILES = "trace_messages.parquet"
@@ -301,7 +302,7 @@ def run_micro_batches(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = micro_batch_counts(batch)
-        counts.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
+        write_batch_once(counts, f"{out}/epoch={batch_id}")
         if show:
             batch.select("partition", "offset", parsed_spans("value").alias("spans")).show(truncate=False)
             counts.show()

@@ -3,8 +3,9 @@
 * Row feeds use Spark's file sink: its metadata log lists only committed files, so a
   batch re-run after a crash never shows twice.
 * Running aggregates use ``foreachBatch`` writing each batch's rows to a folder named
-  after the batch id.  A re-run of a batch rewrites only that batch's own folder, so
-  the result is the same however often a batch is retried.
+  after the batch id.  A batch whose folder already holds a committed write (its
+  ``_SUCCESS`` marker) is not written again, so a batch re-run after a restart adds
+  nothing and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def epochs_to_folder(
     """Write each batch's result rows (updated or complete) to ``out/epoch=<batch id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{EPOCH}={batch_id}")
+        write_batch_once(batch, f"{out}/{EPOCH}={batch_id}")
         if on_batch is not None:
             on_batch(batch, batch_id)
 
@@ -54,6 +55,25 @@ def epochs_to_folder(
     return w.trigger(**trigger_options(processing_time)).start()
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write into ``folder`` completed (its _SUCCESS marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_batch_once(batch: DataFrame, folder: str) -> None:
+    """Write one micro-batch's rows to ``folder`` unless an earlier attempt committed them.
+
+    Micro-batches are deterministic for a given batch id, so a committed folder already
+    holds exactly these rows.  An attempt that died before committing left only
+    ``_temporary`` files, which readers ignore.
+    """
+    if committed(batch.sparkSession, folder):
+        return
+    batch.write.mode("append").parquet(folder)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input; re-raise its failure."""
     query.awaitTermination()

@@ -130,3 +130,13 @@ def test_request_stream_equals_batch(spark, d, tmp_path):
     got = bag(jobs.stream_request_hourly_counts(spark, d, str(tmp_path / "o"), str(tmp_path / "c")))
     want = bag(request_plans.request_hourly_counts(spark, d))
     assert got == want
+
+
+def test_batch_written_once(spark, tmp_path):
+    from spanscope.streaming.sinks import write_batch_once
+
+    folder = str(tmp_path / "epoch=3")
+    rows = spark.range(5)
+    write_batch_once(rows, folder)
+    write_batch_once(rows, folder)  # a re-run of the same batch after a restart
+    assert spark.read.parquet(folder).count() == 5
