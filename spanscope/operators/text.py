@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanscope.functions.json import is_single_json_value
-from spanscope.sources.text import PEOPLE_JSON, split_lines, utf16_length
+from spanscope.sources.text import CSV_LINE_BREAK, PEOPLE_JSON, split_lines, utf16_length
 
 
 def line_lengths(files: DataFrame) -> DataFrame:
@@ -45,11 +45,11 @@ _INT = r"^\s*[+-]?[0-9]+\s*$"
 def people_from_csv(files: DataFrame) -> DataFrame:
     """One row per non-empty data line of each CSV file: path, line_no, name, age.
 
-    The first line is the header.  A double-quoted field may hold commas; the quotes
+    Lines end at CR LF or LF.  The first line is the header.  A double-quoted field may hold commas; the quotes
     are removed, everything else is kept as written.  age is a 32-bit integer, null
     when empty or not an integer.
     """
-    lines = split_lines(files).where((F.col("line_no") > 1) & (F.col("line") != ""))
+    lines = split_lines(files, line_break=CSV_LINE_BREAK).where((F.col("line_no") > 1) & (F.col("line") != ""))
     fields = F.from_csv(F.col("line"), "name STRING, age STRING", {"quote": '"', "escape": '"'})
     age = F.when(F.col("f.age").rlike(_INT), F.expr("try_cast(trim(f.age) AS INT)"))
     return (

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 LINE_BREAK = r"\r\n|\r|\n"
+# CSV records end at CR LF or LF only; a lone CR stays part of a value.
+CSV_LINE_BREAK = r"\r?\n"
 
 PEOPLE_JSON = StructType([StructField("name", StringType()), StructField("age", LongType())])
 PEOPLE_CSV = StructType([StructField("name", StringType()), StructField("age", IntegerType())])
@@ -25,15 +27,15 @@ def files_of_format(files: DataFrame, file_format: str) -> DataFrame:
     return files.where(F.col("file_format") == file_format)
 
 
-def split_lines(files: DataFrame, content: str = "content", keep=("path",)) -> DataFrame:
+def split_lines(files: DataFrame, content: str = "content", keep=("path",), line_break: str = LINE_BREAK) -> DataFrame:
     """One row per line of each file: the ``keep`` columns, line_no (1-based) and line.
 
     One final terminator is cut off before splitting, so it adds no empty line; an
     empty file gives no split at all.  The split is the generator's only input, so it
     runs once per file (a size() beside it would be re-evaluated for every line).
     """
-    body = F.regexp_replace(F.col(content), r"(\r\n|\r|\n)\z", "")
-    pieces = F.when(F.col(content) != "", F.split(body, LINE_BREAK, -1))
+    body = F.regexp_replace(F.col(content), f"({line_break})\\z", "")
+    pieces = F.when(F.col(content) != "", F.split(body, line_break, -1))
     return files.select(*keep, F.posexplode(pieces).alias("_pos", "line")).select(
         *keep, (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
     )

@@ -20,8 +20,8 @@ def files(spark, contents, fmt="log"):
     )
 
 
-def py_lines(content):
-    pieces = re.split(r"\r\n|\r|\n", content)
+def py_lines(content, breaks=r"\r\n|\r|\n"):
+    pieces = re.split(breaks, content)
     if pieces and pieces[-1] == "":
         pieces = pieces[:-1]
     return pieces
@@ -66,7 +66,7 @@ def test_csv_people(spark, data_root, sf):
     for r in brute.read_rows(d, "text_files"):
         if r["file_format"] != "csv":
             continue
-        for i, line in enumerate(py_lines(r["content"]), 1):
+        for i, line in enumerate(py_lines(r["content"], r"\r?\n"), 1):
             if i == 1 or line == "":
                 continue
             fields = next(csv.reader([line]))
@@ -103,6 +103,6 @@ def test_json_people(spark, data_root, sf):
 
 def test_quoted_csv_and_crlf(spark):
     # A CSV file made up for the test: quoted comma, CRLF ends, bad ages.
-    content = 'name,age\r\n"Smith, Jo",41\r\nAnn,\r\nBob,x1\r\n\r\n Cy ,7'
+    content = 'name,age\r\n"Smith, Jo",41\r\nAnn,\r\nBob,x1\r\n\r\n Cy ,7\nDee\rEm,3\r\n'
     got = [(r.line_no, r.name, r.age) for r in text.people_from_csv(files(spark, [content], "csv")).orderBy("line_no").collect()]
-    assert got == [(2, "Smith, Jo", 41), (3, "Ann", None), (4, "Bob", None), (6, " Cy ", 7)]
+    assert got == [(2, "Smith, Jo", 41), (3, "Ann", None), (4, "Bob", None), (6, " Cy ", 7), (7, "Dee\rEm", 3)]
