@@ -46,7 +46,7 @@ def people_from_csv(files: DataFrame) -> DataFrame:
     """One row per non-empty data line of each CSV file: path, line_no, name, age.
 
     Lines end at CR LF or LF.  The first line is the header.  A double-quoted field may hold commas; the quotes
-    are removed, everything else is kept as written.  age is a 32-bit integer, null
+    are removed, everything else is kept as written (an empty name is '').  age is a 32-bit integer, null
     when empty or not an integer.
     """
     lines = split_lines(files, line_break=CSV_LINE_BREAK).where((F.col("line_no") > 1) & (F.col("line") != ""))
@@ -54,7 +54,7 @@ def people_from_csv(files: DataFrame) -> DataFrame:
     age = F.when(F.col("f.age").rlike(_INT), F.expr("try_cast(trim(f.age) AS INT)"))
     return (
         lines.select("path", "line_no", fields.alias("f"))
-        .select("path", "line_no", F.col("f.name").alias("name"), age.alias("age"))
+        .select("path", "line_no", F.coalesce(F.col("f.name"), F.lit("")).alias("name"), age.alias("age"))
     )
 
 

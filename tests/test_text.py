@@ -103,6 +103,6 @@ def test_json_people(spark, data_root, sf):
 
 def test_quoted_csv_and_crlf(spark):
     # A CSV file made up for the test: quoted comma, CRLF ends, bad ages.
-    content = 'name,age\r\n"Smith, Jo",41\r\nAnn,\r\nBob,x1\r\n\r\n Cy ,7\nDee\rEm,3\r\n'
+    content = 'name,age\r\n"Smith, Jo",41\r\nAnn,\r\nBob,x1\r\n\r\n Cy ,7\nDee\rEm,3\r\n,5\r\n'
     got = [(r.line_no, r.name, r.age) for r in text.people_from_csv(files(spark, [content], "csv")).orderBy("line_no").collect()]
-    assert got == [(2, "Smith, Jo", 41), (3, "Ann", None), (4, "Bob", None), (6, " Cy ", 7), (7, "Dee\rEm", 3)]
+    assert got == [(2, "Smith, Jo", 41), (3, "Ann", None), (4, "Bob", None), (6, " Cy ", 7), (7, "Dee\rEm", 3), (8, "", 5)]
