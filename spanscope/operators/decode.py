@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from spanscope.functions.json import is_blank, is_single_json_value, raw_text
-from spanscope.schemas import SPAN, SPAN_FIELDS, SPAN_REQUIRED, span_struct
+from spanscope.schemas import SPAN, SPAN_REQUIRED, span_struct
 
 MODES = ("PERMISSIVE", "FAILFAST")
 REASONS = ("null", "empty", "malformed", "bad_element", "no_spans")
