@@ -259,3 +259,16 @@ def test_watched_lookup(spark, case):
     assert got == want
     plan = plans.broadcast_service_lookup(spark, d)._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
+
+
+def test_reports_over_landed_spans(spark, case, tmp_path):
+    from spanscope.operators import reports
+
+    d, _ = case
+    path = str(tmp_path / "spans")
+    plans.span_decode(spark, d).write.parquet(path)
+    landed = reports.operation_hour_counts(reports.flagship_filter(spark.read.parquet(path), AS_OF))
+    direct = plans.recent_operation_counts(spark, d, as_of=AS_OF)
+    assert counter(landed.collect()) == counter(direct.collect())
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(timestamp)" in plan and "GreaterThanOrEqual(timestamp," in plan
