@@ -303,3 +303,33 @@ def filter_tag(spark: SparkSession, data_dir: str, key: str = "http.method", val
 def filter_service(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """Spans reported by one service (local endpoint); ten fields."""
     return filters.of_service(_all_fields(spark, data_dir), service)
+
+
+# ---------------------------------------------------------------- service health
+
+
+def service_error_rate_hourly(spark: SparkSession, data_dir: str, min_spans: int = 1) -> DataFrame:
+    """Share of error-tagged SERVER spans per service and hour, for groups with enough spans."""
+    s = filters.of_kind(span_table(spark, data_dir, ("kind", "timestamp", "tags", "localEndpoint")), "SERVER")
+    return (
+        reports.with_hour(s)
+        .groupBy(filters.service_col().alias("service"), "time")
+        .agg(F.count(F.lit(1)).alias("spans"), F.count(F.when(filters.has_tag("error"), 1)).alias("error_spans"))
+        .where(F.col("spans") >= min_spans)
+        .withColumn("error_rate", F.col("error_spans") / F.col("spans"))
+    )
+
+
+def operation_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Span durations per operation in power-of-two buckets: bucket b holds [2^b, 2^(b+1)) µs.
+
+    Durations of 0 or less fall in bucket -1; spans without a duration are left out.
+    The buckets merge across partitions like counts, so a hot operation costs no more
+    than any other.
+    """
+    s = span_table(spark, data_dir, ("name", "duration", "localEndpoint")).where(F.col("duration").isNotNull())
+    # Exact floor(log2(d)) for d > 0: the number of binary digits minus one.
+    bucket = F.when(F.col("duration") <= 0, F.lit(-1)).otherwise(F.length(F.bin("duration")) - 1)
+    return s.groupBy(filters.service_col().alias("service"), "name", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("spans")
+    )

@@ -184,3 +184,22 @@ def test_dedup_plan_is_partial(spark, case):
     d, _ = case
     plan = trace_plans.traces.dedup_spans(plans.decode_spans(plans.messages(spark, d)))._jdf.queryExecution().executedPlan().toString()
     assert "partial" in plan.lower()
+
+
+def test_service_health(spark, case):
+    d, exp = case
+    rate = collections.Counter()
+    errs = collections.Counter()
+    hist = collections.Counter()
+    for s in exp:
+        if s["kind"] == "SERVER":
+            k = (s["service"], brute.hour_label(s["timestamp"]))
+            rate[k] += 1
+            errs[k] += s["tags"] is not None and "error" in s["tags"]
+        if s["duration"] is not None:
+            b = -1 if s["duration"] <= 0 else s["duration"].bit_length() - 1
+            hist[(s["service"], s["name"], b)] += 1
+    got = {(r.service, r.time): (r.spans, r.error_spans, r.error_rate) for r in plans.service_error_rate_hourly(spark, d).collect()}
+    assert got == {k: (n, errs[k], errs[k] / n) for k, n in rate.items()}
+    got = {(r.service, r.name, r.bucket): r.spans for r in plans.operation_latency_histogram(spark, d).collect()}
+    assert got == dict(hist)
