@@ -19,3 +19,21 @@ from spanscope.functions.time import (
     resolve_as_of,
     wallclock_to_millis,
 )
+
+__all__ = [
+    "HOUR_LABEL_PATTERN",
+    "LOOKBACK_MS",
+    "clock_label",
+    "cutoff_micros",
+    "hour_label",
+    "hour_start_ms",
+    "is_blank",
+    "is_single_json_value",
+    "json_kind",
+    "local_time",
+    "payload_text",
+    "raw_text",
+    "register_hour_label",
+    "resolve_as_of",
+    "wallclock_to_millis",
+]
