@@ -15,30 +15,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from spanscope.functions.json import is_blank, is_single_json_value, raw_text
+from spanscope.operators.once import evaluate_once
 from spanscope.schemas import SPAN, SPAN_REQUIRED, span_struct
 
 MODES = ("PERMISSIVE", "FAILFAST")
 REASONS = ("null", "empty", "malformed", "bad_element", "no_spans")
 
 
-def parsed_spans(value: Column | str = "value", fields=None) -> Column:
+def parsed_spans(value: Column | str = "value", fields=None, valid: Column | None = None) -> Column:
     """``array<span>`` of one record's value, or null when the value gives no list.
 
     Only ``fields`` are materialised; the validity of the record does not depend on them.
+    ``valid`` may pass an already computed :func:`is_single_json_value` column.
     """
     text = raw_text(value)
     parsed = F.from_json(text, ArrayType(span_struct(fields)))
-    return F.when(is_single_json_value(text), parsed)
+    return F.when(is_single_json_value(text) if valid is None else valid, parsed)
 
 
-def record_shape(value: Column | str = "value") -> Column:
+def record_shape(value: Column | str = "value", valid: Column | None = None) -> Column:
     """Shape of a record's value: null, empty, malformed, object, array or scalar."""
     text = raw_text(value)
     first = F.regexp_extract(text, r"^\s*(\S)", 1)
     return (
         F.when(text.isNull(), "null")
         .when(is_blank(text), "empty")
-        .when(~is_single_json_value(text), "malformed")
+        .when(~(is_single_json_value(text) if valid is None else valid), "malformed")
         .when(first == "{", "object")
         .when(first == "[", "array")
         .otherwise("scalar")
@@ -47,7 +49,7 @@ def record_shape(value: Column | str = "value") -> Column:
 
 def span_count(parsed: Column) -> Column:
     """Number of spans a parsed record yields (null elements do not count)."""
-    return F.coalesce(F.size(F.filter(parsed, lambda s: s.isNotNull())), F.lit(0)).cast("bigint")
+    return F.coalesce(F.size(F.array_compact(parsed)), F.lit(0)).cast("bigint")
 
 
 def quarantine_reason(shape: Column, parsed: Column) -> Column:
@@ -60,6 +62,21 @@ def quarantine_reason(shape: Column, parsed: Column) -> Column:
     )
 
 
+def _shaped(messages: DataFrame, keep) -> DataFrame:
+    """Records with their shape and a minimal parse, each evaluated once per record.
+
+    The validity scan is a column of its own; shape and parse come out of a one-row
+    generator, so later filters on them cannot be pushed below it and re-run the parse.
+    """
+    checked = evaluate_once(messages, (*keep, "value"), _valid=is_single_json_value(raw_text("value")))
+    return evaluate_once(
+        checked,
+        (*keep, "value"),
+        shape=record_shape("value", F.col("_valid")),
+        parsed=parsed_spans("value", ("id",), F.col("_valid")),
+    )
+
+
 def decode_spans(
     messages: DataFrame,
     fields=None,
@@ -96,25 +113,21 @@ def spans(messages: DataFrame, fields=None) -> DataFrame:
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Records that yield no span, with the reason and the value's byte length."""
-    parsed = parsed_spans("value", ("id",))
-    reason = quarantine_reason(record_shape("value"), parsed)
-    return (
-        messages.select(
-            "partition",
-            "offset",
-            F.make_valid_utf8(F.col("key").cast("string")).alias("key"),
-            reason.alias("reason"),
-            F.octet_length("value").cast("bigint").alias("value_bytes"),
-        )
-        .where(F.col("reason").isNotNull())
-    )
+    shaped = _shaped(messages, ("partition", "offset", "key"))
+    return shaped.select(
+        "partition",
+        "offset",
+        F.make_valid_utf8(F.col("key").cast("string")).alias("key"),
+        quarantine_reason(F.col("shape"), F.col("parsed")).alias("reason"),
+        F.octet_length("value").cast("bigint").alias("value_bytes"),
+    ).where(F.col("reason").isNotNull())
 
 
 def shape_profile(messages: DataFrame) -> DataFrame:
     """Records and spans per payload shape (null, empty, malformed, object, array, scalar)."""
-    parsed = parsed_spans("value", ("id",))
     return (
-        messages.select(record_shape("value").alias("shape"), span_count(parsed).alias("n"))
+        _shaped(messages, ())
+        .select("shape", span_count(F.col("parsed")).alias("n"))
         .groupBy("shape")
         .agg(F.count(F.lit(1)).alias("message_count"), F.sum("n").cast("bigint").alias("span_count"))
     )

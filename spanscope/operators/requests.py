@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spanscope.functions.json import json_kind
 from spanscope.functions.time import hour_start_ms, wallclock_to_millis
+from spanscope.operators.once import evaluate_once
 from spanscope.schemas import REQUEST_LOG
 
 TRACE_HEADER = "x-b3-traceid"
@@ -17,11 +18,13 @@ def parse_requests(lines: DataFrame) -> DataFrame:
 
     A line that is not exactly one JSON object gives nulls in every parsed field.
     ``request_path`` is the request's own path field; ``first_k`` the first value of
-    ``param['k']``.
+    ``param['k']``.  The validity scan and the parse each run once per line.
     """
-    is_object = json_kind(F.col("value")) == "object"
-    parsed = F.when(is_object, F.from_json(F.col("value"), REQUEST_LOG))
-    return lines.select("path", "line_no", parsed.alias("r"), is_object.alias("parsed")).select(
+    checked = evaluate_once(lines, ("path", "line_no", "value"), parsed=json_kind(F.col("value")) == "object")
+    typed = evaluate_once(
+        checked, ("path", "line_no", "parsed"), r=F.when(F.col("parsed"), F.from_json(F.col("value"), REQUEST_LOG))
+    )
+    return typed.select(
         "path",
         "line_no",
         F.col("r.remoteAddress").alias("remoteAddress"),
@@ -73,20 +76,23 @@ def session_cookie(cookie: Column) -> Column:
 
 def body_kinds(requests: DataFrame) -> DataFrame:
     """Top-level JSON type of each non-null body, and its integer field k when it is an object."""
-    kind = json_kind(F.col("body"))
-    k = F.when(kind == "object", F.from_json(F.col("body"), "struct<k:bigint>")["k"])
-    return requests.where(F.col("body").isNotNull()).select("path", "line_no", kind.alias("body_kind"), k.alias("k"))
+    kinds = evaluate_once(
+        requests.where(F.col("body").isNotNull()), ("path", "line_no", "body"), body_kind=json_kind(F.col("body"))
+    )
+    k = F.when(F.col("body_kind") == "object", F.from_json(F.col("body"), "struct<k:bigint>")["k"])
+    return kinds.select("path", "line_no", "body_kind", k.alias("k"))
 
 
 def wallclock_times(lines: DataFrame) -> DataFrame:
     """Lines whose JSON field time is a string: that text and its epoch ms in the session zone."""
     text = F.col("value")
-    raw = F.when(json_kind(text) == "object", F.from_json(text, "struct<time:variant>")["time"])
-    is_text = F.schema_of_variant(raw) == "STRING"
-    wall = F.when(is_text, F.variant_get(raw, "$", "string"))
+    checked = evaluate_once(lines, ("path", "line_no", "value"), is_object=json_kind(text) == "object")
+    raw = evaluate_once(
+        checked, ("path", "line_no"), t=F.when(F.col("is_object"), F.from_json(text, "struct<time:variant>")["time"])
+    )
+    wall = F.when(F.schema_of_variant("t") == "STRING", F.variant_get("t", "$", "string"))
     return (
-        lines.select("path", "line_no", wall.alias("wall_clock"))
+        evaluate_once(raw, ("path", "line_no"), wall_clock=wall)
         .where(F.col("wall_clock").isNotNull())
         .select("path", "line_no", "wall_clock", wallclock_to_millis("wall_clock").alias("epoch_ms"))
     )
-

@@ -166,12 +166,9 @@ def json_dynamic_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     The variant is returned as normalised JSON text beside its top-level type.
     """
     from spanscope.functions.json import is_single_json_value
+    from spanscope.operators.once import evaluate_once
 
     body = F.col("body")
-    v = F.when(is_single_json_value(body), F.try_parse_json(body))
-    return (
-        parsed(spark, data_dir)
-        .where(body.isNotNull())
-        .select("path", "line_no", v.alias("v"))
-        .select("path", "line_no", F.to_json("v").alias("json"), F.schema_of_variant("v").alias("json_type"))
-    )
+    bodies = parsed(spark, data_dir).where(body.isNotNull())
+    v = evaluate_once(bodies, ("path", "line_no"), v=F.when(is_single_json_value(body), F.try_parse_json(body)))
+    return v.select("path", "line_no", F.to_json("v").alias("json"), F.schema_of_variant("v").alias("json_type"))

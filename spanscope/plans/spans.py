@@ -246,14 +246,10 @@ def span_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def span_list_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record decoded as a span list (an object is a list of one); null when undecodable."""
     from spanscope.operators.decode import parsed_spans, span_count
+    from spanscope.operators.once import evaluate_once
 
-    parsed = parsed_spans("value")
-    return messages(spark, data_dir).select(
-        "partition",
-        "offset",
-        F.filter(parsed, lambda s: s.isNotNull()).alias("spans"),
-        span_count(parsed).alias("span_count"),
-    )
+    lists = evaluate_once(messages(spark, data_dir), ("partition", "offset"), spans=F.array_compact(parsed_spans("value")))
+    return lists.select("partition", "offset", "spans", span_count(F.col("spans")).alias("span_count"))
 
 
 def _all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
