@@ -49,7 +49,8 @@ def record_shape(value: Column | str = "value", valid: Column | None = None) ->
 
 def span_count(parsed: Column) -> Column:
     """Number of spans a parsed record yields (null elements do not count)."""
-    return F.coalesce(F.size(F.array_compact(parsed)), F.lit(0)).cast("bigint")
+    # size(null) is -1 outside ANSI mode, so a missing list is tested explicitly.
+    return F.when(parsed.isNull(), F.lit(0)).otherwise(F.size(F.array_compact(parsed))).cast("bigint")
 
 
 def quarantine_reason(shape: Column, parsed: Column) -> Column:

@@ -112,3 +112,12 @@ def test_conform_rejects_missing_column_without_reading(spark):
 def test_decode_error_is_pyspark(spark):
     with pytest.raises(PySparkException):
         decode_spans(records(spark, ["[1]"]), mode="FAILFAST").collect()
+
+
+def test_counts_without_ansi(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = {r.shape: (r.message_count, r.span_count) for r in shape_profile(records(spark, PAYLOADS)).collect()}
+        assert got["malformed"] == (3, 0) and got["array"] == (5, 3)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
