@@ -41,11 +41,17 @@ def span_with_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recent_operation_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def recent_operation_counts(spark: SparkSession, data_dir: str, as_of=None, show: bool = False) -> DataFrame:
     """Span count per operation name and local hour over the 23 hours before as_of
-    (no upper bound), leaving out CLIENT spans and spans named get."""
+    (no upper bound), leaving out CLIENT spans and spans named get.
+
+    With ``show`` the first 20 rows (by name, then time) are printed.
+    """
     s = span_table(spark, data_dir, ("kind", "name", "timestamp"))
-    return reports.operation_hour_counts(reports.flagship_filter(s, as_of))
+    out = reports.operation_hour_counts(reports.flagship_filter(s, as_of))
+    if show:
+        reports.preview(out).show(truncate=False)
+    return out
 
 
 def recent_operation_preview(spark: SparkSession, data_dir: str, as_of=None, n: int = 20) -> DataFrame:
