@@ -2,9 +2,12 @@
 
 Spark's JSON readers (``from_json``, ``try_parse_json``) stop after the first
 value and ignore what follows it, so ``{"a": 1} junk`` would decode.  The jobs
-here treat a payload as valid only when it is exactly one JSON value; that test
-wraps the text in brackets and asks ``json_array_length`` (a streaming token
-scan that builds nothing) whether the result is an array of exactly one element.
+here treat a payload as valid only when it is exactly one JSON value.  The test
+builds ``[`` text ``,0]`` and asks ``json_array_length`` (a streaming token scan
+that builds nothing) for the element count: it is 2 only when the text is one
+complete value that the scan left right before the appended ``,0]``.  Trailing
+text, a second value or a stray closing bracket (``null]``) all change the count
+or make the scan fail.
 """
 
 from pyspark.sql import Column
@@ -28,7 +31,7 @@ def is_blank(text: Column) -> Column:
 
 def is_single_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one valid JSON value, surrounding white space allowed."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
 
 
 def json_kind(text: Column) -> Column:
