@@ -31,6 +31,10 @@ class KafkaTopic:
     sasl_jaas_config: str | None = None
     fail_on_data_loss: bool = False
     group_id_prefix: str | None = None
+    # Split offset ranges so parsing uses at least this many tasks (topics with few partitions).
+    min_partitions: int | None = None
+    # Bound each micro-batch of a stream (backfills from the earliest offset).
+    max_offsets_per_trigger: int | None = None
     extra: dict = field(default_factory=dict)
 
     def options(self, starting_offsets: str = "earliest", streaming: bool = False) -> dict:
@@ -51,6 +55,10 @@ class KafkaTopic:
             opts["kafka.sasl.jaas.config"] = self.sasl_jaas_config
         if self.group_id_prefix:
             opts["groupIdPrefix"] = self.group_id_prefix
+        if self.min_partitions:
+            opts["minPartitions"] = str(int(self.min_partitions))
+        if streaming and self.max_offsets_per_trigger:
+            opts["maxOffsetsPerTrigger"] = str(int(self.max_offsets_per_trigger))
         opts.update(self.extra)
         return opts
 

@@ -75,6 +75,10 @@ def test_kafka_options():
     assert live["startingOffsets"] == "latest" and "endingOffsets" not in live
     assert not any("auto.commit" in k for k in live)
     assert batch["failOnDataLoss"] == "false"
+    sized = KafkaTopic("b:9092", "spans", min_partitions=64, max_offsets_per_trigger=1000)
+    assert sized.options("earliest", streaming=True)["minPartitions"] == "64"
+    assert sized.options("earliest", streaming=True)["maxOffsetsPerTrigger"] == "1000"
+    assert "maxOffsetsPerTrigger" not in sized.options("earliest")
 
 
 def test_record_schema_check(spark):
