@@ -78,3 +78,47 @@ def test_json_validity_matches_python(spark, cases):
     for r in rows:
         assert r.k == py_kind(r.t), r.t
         assert r.ok == (py_kind(r.t) is not None), r.t
+
+
+field_values = st.none() | st.booleans() | st.integers(-(2**70), 2**70) | st.text(max_size=4) | st.lists(
+    st.integers(0, 9), max_size=2
+) | st.dictionaries(
+    st.sampled_from(["serviceName", "port", "x"]),
+    # Nested text stays plain: re-serialising escapes is formatting, not decoding.
+    st.integers(0, 99) | st.text(alphabet="abc xyz", max_size=3),
+    max_size=2,
+)
+span_objects = st.dictionaries(
+    st.sampled_from(["traceId", "id", "name", "Name", "kind", "timestamp", "duration", "tags", "localEndpoint", "extra"]),
+    field_values,
+    max_size=6,
+)
+payloads = st.one_of(
+    span_objects,
+    st.lists(st.one_of(st.none(), span_objects), max_size=4),
+    st.lists(st.one_of(span_objects, st.integers(0, 3)), min_size=1, max_size=3),
+    st.integers(0, 5),
+)
+
+
+@SETTINGS
+@given(st.lists(payloads, min_size=1, max_size=12))
+def test_decode_matches_brute_force(spark, values):
+    from spanscope.operators.decode import decode_spans
+    from tests import brute
+    from tests.records import records
+
+    texts = [json.dumps(v) for v in values]
+    got = sorted(
+        (r.offset, r.position, r.id, r.name, r.timestamp, r.duration,
+         None if r.localEndpoint is None else r.localEndpoint.serviceName)
+        for r in decode_spans(records(spark, texts)).collect()
+    )
+    want = []
+    for offset, t in enumerate(texts):
+        for pos, e in brute.record_spans(t.encode("utf-8")):
+            s = brute.flat_span(e)
+            le = e.get("localEndpoint")
+            want.append((offset, pos, s["id"], s["name"], s["timestamp"], s["duration"],
+                         s["service"] if isinstance(le, dict) else None))
+    assert got == sorted(want)
