@@ -55,9 +55,20 @@ def hour_label(us) -> Column:
     return F.date_format(F.timestamp_micros(micros_truncated_to_millis(us)), HOUR_LABEL_PATTERN)
 
 
+# Epoch ms of 0001-01-01 and 9999-12-31 23:59:59.999 UTC: the range Spark's timestamps cover.
+MIN_MS = -62_135_596_800_000
+MAX_MS = 253_402_300_799_999
+
+
+def _instant(ms) -> Column:
+    """Timestamp of an epoch-ms value; null outside the years 1 to 9999."""
+    ms = _col(ms)
+    return F.when(ms.between(MIN_MS, MAX_MS), F.timestamp_micros(ms * 1000))
+
+
 def local_time(ms) -> Column:
     """Wall-clock date and time (timestamp_ntz) of an epoch-ms value in the session zone."""
-    return F.timestamp_micros(F.try_multiply(_col(ms), F.lit(1000))).cast("timestamp_ntz")
+    return _instant(ms).cast("timestamp_ntz")
 
 
 def hour_start_ms(ms) -> Column:
@@ -70,7 +81,7 @@ def hour_start_ms(ms) -> Column:
 
 def clock_label(ms) -> Column:
     """'HH:mm' of an epoch-ms value in the session zone, without a date."""
-    return F.date_format(F.timestamp_micros(F.try_multiply(_col(ms), F.lit(1000))), "HH:mm")
+    return F.date_format(_instant(ms), "HH:mm")
 
 
 WALLCLOCK_PATTERN = "yyyy-MM-dd HH:mm:ss"

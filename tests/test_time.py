@@ -52,3 +52,11 @@ def test_local_time_ms(utc):
 
 def test_cutoff():
     assert cutoff_micros(1706617800000) == 1706535000000000
+
+
+def test_out_of_range_times_are_null(utc):
+    df = utc.createDataFrame([(9223372036854775,), (-9223372036854775,), (253402300799999,)], "ms bigint")
+    rows = df.select(hour_start_ms("ms").alias("h"), clock_label("ms").alias("c"), local_time("ms").alias("t")).collect()
+    assert [r.h for r in rows] == [None, None, 253402297200000]
+    assert [r.c for r in rows] == [None, None, "23:59"]
+    assert rows[0].t is None
