@@ -14,6 +14,7 @@ from spanscope.functions.time import (
     cutoff_micros,
     hour_label,
     hour_start_ms,
+    local_date,
     local_time,
     register_hour_label,
     resolve_as_of,
@@ -30,6 +31,7 @@ __all__ = [
     "is_blank",
     "is_single_json_value",
     "json_kind",
+    "local_date",
     "local_time",
     "payload_text",
     "raw_text",

@@ -66,6 +66,11 @@ def _instant(ms) -> Column:
     return F.when(ms.between(MIN_MS, MAX_MS), F.timestamp_micros(ms * 1000))
 
 
+def local_date(ms) -> Column:
+    """Local calendar date of an epoch-ms value; null outside the years 1 to 9999."""
+    return F.to_date(_instant(ms))
+
+
 def local_time(ms) -> Column:
     """Wall-clock date and time (timestamp_ntz) of an epoch-ms value in the session zone."""
     return _instant(ms).cast("timestamp_ntz")
