@@ -9,6 +9,8 @@ quartiles, and its operation has at least ``min_spans`` timed spans.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +37,26 @@ def duration_profiles(spans: DataFrame) -> DataFrame:
     )
 
 
-def flag_duration_anomalies(spans: DataFrame, k: float = 3.0, min_spans: int = 20) -> DataFrame:
+def flag_duration_anomalies(
+    spans: DataFrame,
+    k: float = 3.0,
+    min_spans: int = 20,
+    cut_lineage: Callable[[DataFrame], DataFrame] = lambda df: df.checkpoint(),
+) -> DataFrame:
     """Every span with a positive duration, its operation's median and an anomaly flag.
 
     score is the distance from the median in interquartile ranges (log scale); the
     flag needs the span outside the fences, so a constant-duration operation flags only
-    durations that differ from the constant.
+    durations that differ from the constant.  The timed spans feed both the profile
+    and the join back to it, so they are materialised once with ``cut_lineage`` (a
+    reliable checkpoint by default) rather than decoded twice.
     """
-    profiles = duration_profiles(spans)
-    timed = spans.where(F.col("duration") > 0).select(
-        "traceId", "id", service_col().alias("service"), "name", "timestamp", "duration"
+    timed = cut_lineage(
+        spans.where(F.col("duration") > 0).select(
+            "traceId", "id", service_col().alias("service"), "name", "timestamp", "duration"
+        )
     )
+    profiles = duration_profiles(timed.withColumn("localEndpoint", F.struct(F.col("service").alias("serviceName"))))
     joined = timed.join(
         profiles,
         timed["service"].eqNullSafe(profiles["service"]) & timed["name"].eqNullSafe(profiles["name"]),

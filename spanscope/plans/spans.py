@@ -208,6 +208,9 @@ def span_tag_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operation_duration_anomaly(spark: SparkSession, data_dir: str, k: float = 3.0, min_spans: int = 20) -> DataFrame:
     """Spans flagged against their operation's learned duration profile."""
+    from spanscope.session import work_dir
+
+    work_dir(spark)  # makes sure reliable checkpoints have a folder
     s = span_table(spark, data_dir, ("traceId", "id", "name", "timestamp", "duration", "localEndpoint"))
     return flag_duration_anomalies(s, k, min_spans)
 
