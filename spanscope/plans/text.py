@@ -13,6 +13,25 @@ def _files(spark: SparkSession, data_dir: str, fmt: str) -> DataFrame:
     return files_of_format(text_files(spark, data_dir), fmt)
 
 
+# The same result in SQL (DuckDB dialect, table text_files); tests compare the job with it.
+TEXT_LINE_LENGTHS_SQL = r"""
+WITH bodies AS (
+    SELECT path, regexp_replace(content, '(\r\n|\r|\n)$', '') AS body
+    FROM text_files
+    WHERE file_format = 'log' AND content <> ''
+), lines AS (
+    SELECT path,
+           unnest(string_split_regex(body, '\r\n|\r|\n')) AS line,
+           generate_subscripts(string_split_regex(body, '\r\n|\r|\n'), 1) AS line_no
+    FROM bodies
+)
+SELECT path,
+       CAST(line_no AS BIGINT) AS line_no,
+       CAST(length(line) + length(regexp_replace(line, '[^\x{10000}-\x{10FFFF}]', '', 'g')) AS BIGINT) AS length
+FROM lines
+"""
+
+
 def text_line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the service log files with its UTF-16 length."""
     return text.line_lengths(_files(spark, data_dir, "log"))

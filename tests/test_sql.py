@@ -13,6 +13,7 @@ CASES = [
     (requests.request_path_counts, requests.REQUEST_PATH_COUNTS_SQL),
     (requests.request_session_counts, requests.REQUEST_SESSION_COUNTS_SQL),
     (text.text_total_length, text.TEXT_TOTAL_LENGTH_SQL),
+    (text.text_line_lengths, text.TEXT_LINE_LENGTHS_SQL),
     (topic.duplicate_message_report, topic.DUPLICATE_PAYLOADS_SQL),
 ]
 
