@@ -56,6 +56,28 @@ def text_total_length(spark: SparkSession, data_dir: str, show: bool = False) ->
     return out
 
 
+# The same result in SQL (DuckDB dialect, table text_files); tests compare the job with it.
+PEOPLE_JSON_SQL = """
+WITH arrays AS (
+    SELECT path, CAST(content AS JSON[]) AS elements
+    FROM text_files
+    WHERE file_format = 'json' AND json_valid(content) AND json_type(content) = 'ARRAY'
+), valid AS (
+    SELECT path, elements
+    FROM arrays
+    WHERE NOT list_contains(list_transform(elements, lambda e: json_type(e) NOT IN ('OBJECT', 'NULL')), true)
+), people AS (
+    SELECT path, unnest(elements) AS e, generate_subscripts(elements, 1) - 1 AS position
+    FROM valid
+)
+SELECT path,
+       CAST(position AS INTEGER) AS position,
+       e ->> '$.name' AS name,
+       CASE WHEN json_type(e, '$.age') IN ('UBIGINT', 'BIGINT') THEN CAST(e ->> '$.age' AS BIGINT) END AS age
+FROM people
+"""
+
+
 def json_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """People rows from pretty-printed JSON array files."""
     return text.people_from_json(_files(spark, data_dir, "json"))

@@ -14,6 +14,7 @@ CASES = [
     (requests.request_session_counts, requests.REQUEST_SESSION_COUNTS_SQL),
     (text.text_total_length, text.TEXT_TOTAL_LENGTH_SQL),
     (text.text_line_lengths, text.TEXT_LINE_LENGTHS_SQL),
+    (text.json_file_scan, text.PEOPLE_JSON_SQL),
     (topic.duplicate_message_report, topic.DUPLICATE_PAYLOADS_SQL),
 ]
 
