@@ -39,6 +39,22 @@ def request_wallclock_millis(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.wallclock_times(lines(spark, data_dir))
 
 
+# The same result in SQL (DuckDB dialect, table request_log_lines, session time zone UTC);
+# tests compare the job with it.
+REQUEST_HOUR_FLOOR_SQL = """
+WITH r AS (
+    SELECT path, line_no,
+           CASE WHEN json_type(value, '$.time') IN ('UBIGINT', 'BIGINT')
+                THEN CAST(value ->> '$.time' AS BIGINT) END AS time
+    FROM request_log_lines
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+)
+SELECT path, line_no, time, time - (((time % 3600000) + 3600000) % 3600000) AS hour_start_ms
+FROM r
+WHERE time IS NOT NULL
+"""
+
+
 def request_hour_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start of the local hour, in epoch ms, of each request."""
     return rq.timed(parsed(spark, data_dir)).select(
@@ -46,6 +62,22 @@ def request_hour_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The same result in SQL (DuckDB dialect, table request_log_lines, session time zone UTC);
+# tests compare the job with it.
+REQUEST_CLOCK_LABEL_SQL = """
+WITH r AS (
+    SELECT path, line_no,
+           CASE WHEN json_type(value, '$.time') IN ('UBIGINT', 'BIGINT')
+                THEN CAST(value ->> '$.time' AS BIGINT) END AS time
+    FROM request_log_lines
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+)
+SELECT path, line_no, time, strftime(make_timestamp(time * 1000), '%H:%M') AS clock
+FROM r
+WHERE time IS NOT NULL
+"""
+
+
 def request_clock_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """HH:mm clock label, without date, of each request."""
     return rq.timed(parsed(spark, data_dir)).select("path", "line_no", "time", clock_label("time").alias("clock"))

@@ -10,6 +10,8 @@ from spanscope.plans import requests, text, topic
 
 CASES = [
     (requests.request_hourly_counts, requests.REQUEST_HOURLY_COUNTS_SQL),
+    (requests.request_hour_floor, requests.REQUEST_HOUR_FLOOR_SQL),
+    (requests.request_clock_label, requests.REQUEST_CLOCK_LABEL_SQL),
     (requests.request_path_counts, requests.REQUEST_PATH_COUNTS_SQL),
     (requests.request_session_counts, requests.REQUEST_SESSION_COUNTS_SQL),
     (text.text_total_length, text.TEXT_TOTAL_LENGTH_SQL),
