@@ -15,6 +15,94 @@ from spanscope.plans.inputs import messages, span_table, table
 
 DEFAULT_SERVICE = "edge-gateway"
 
+# The decoded spans in SQL (DuckDB dialect, table trace_messages): the first part of the
+# statements below that state some of these jobs' results for tests.  Objects give one
+# span; lists give their non-null elements unless one is neither an object nor null.
+DECODED_SPANS_SQL = r"""
+WITH texts AS (
+    SELECT "partition", "offset", TRY(decode(value)) AS t FROM trace_messages WHERE value IS NOT NULL
+), docs AS (
+    SELECT "partition", "offset", CAST(t AS JSON) AS doc FROM texts WHERE t IS NOT NULL AND json_valid(t)
+), elements AS (
+    SELECT "partition", "offset", 0 AS position, doc AS e FROM docs WHERE json_type(doc) = 'OBJECT'
+    UNION ALL
+    SELECT "partition", "offset", position, e FROM (
+        SELECT "partition", "offset", unnest(CAST(doc AS JSON[])) AS e,
+               generate_subscripts(CAST(doc AS JSON[]), 1) - 1 AS position
+        FROM docs
+        WHERE json_type(doc) = 'ARRAY'
+          AND NOT list_contains(list_transform(CAST(doc AS JSON[]), lambda x: json_type(x) NOT IN ('OBJECT', 'NULL')), true)
+    ) WHERE json_type(e) = 'OBJECT'
+), spans AS (
+    SELECT "partition", "offset", position,
+           e ->> '$.traceId' AS traceId, e ->> '$.parentId' AS parentId, e ->> '$.id' AS id,
+           e ->> '$.kind' AS kind, e ->> '$.name' AS name,
+           CASE WHEN json_type(e, '$.timestamp') = 'BIGINT'
+                  OR (json_type(e, '$.timestamp') = 'UBIGINT'
+                      AND CAST(e ->> '$.timestamp' AS HUGEINT) <= 9223372036854775807)
+                THEN CAST(e ->> '$.timestamp' AS BIGINT) END AS "timestamp",
+           CASE WHEN json_type(e, '$.duration') = 'BIGINT'
+                  OR (json_type(e, '$.duration') = 'UBIGINT'
+                      AND CAST(e ->> '$.duration' AS HUGEINT) <= 9223372036854775807)
+                THEN CAST(e ->> '$.duration' AS BIGINT) END AS duration,
+           json_type(e, '$.tags') = 'OBJECT' AND list_contains(json_keys(e, '$.tags'), 'error') AS has_error,
+           CASE WHEN json_type(e, '$.localEndpoint') = 'OBJECT' THEN e ->> '$.localEndpoint.serviceName' END AS service,
+           CASE WHEN json_type(e, '$.remoteEndpoint') = 'OBJECT' THEN e ->> '$.remoteEndpoint.serviceName' END AS remote_service
+    FROM elements
+), labelled AS (
+    SELECT *, CASE WHEN "timestamp" IS NOT NULL THEN strftime(make_timestamp(
+                  (CASE WHEN "timestamp" >= 0 THEN "timestamp" // 1000 ELSE -((-"timestamp") // 1000) END) * 1000),
+                  '%Y-%m-%dT%H:00:00') END AS time
+    FROM spans
+)
+"""
+
+# Spans per (name, hour label), session time zone UTC.
+SPAN_HOURLY_COUNTS_SQL = DECODED_SPANS_SQL + """
+SELECT name, time, count(*) AS count FROM labelled GROUP BY ALL
+"""
+
+# Spans per hour label, session time zone UTC.
+HOURS_BY_COUNT_SQL = DECODED_SPANS_SQL + """
+SELECT time, count(*) AS count FROM labelled GROUP BY ALL ORDER BY count DESC, time ASC NULLS LAST
+"""
+
+# Spans and error-tagged spans per (service, hour label), session time zone UTC.
+SERVICE_HOURLY_COUNTS_SQL = DECODED_SPANS_SQL + """
+SELECT service, time, count(*) AS span_count, count(*) FILTER (WHERE has_error) AS error_count
+FROM labelled GROUP BY ALL
+"""
+
+# Duration statistics per (service, name).
+OPERATION_DURATION_STATS_SQL = DECODED_SPANS_SQL + """
+SELECT service, name, count(*) AS span_count, count(duration) AS timed_count,
+       min(duration) AS min_duration, max(duration) AS max_duration, avg(duration) AS avg_duration
+FROM spans GROUP BY ALL
+"""
+
+# CLIENT spans per (caller, callee) with their mean duration.
+REMOTE_CALL_COUNTS_SQL = DECODED_SPANS_SQL + """
+SELECT service AS caller, remote_service AS callee, count(*) AS calls, avg(duration) AS avg_duration
+FROM spans WHERE kind = 'CLIENT' GROUP BY ALL
+"""
+
+# The SERVER spans.
+SERVER_SPANS_SQL = DECODED_SPANS_SQL + """
+SELECT traceId, id, name, service, "timestamp", duration FROM spans WHERE kind = 'SERVER'
+"""
+
+# Spans of the services on the watch list (table watched_services).
+WATCHED_SPANS_SQL = DECODED_SPANS_SQL + """
+SELECT traceId, id, kind, name, service, "timestamp" FROM spans
+WHERE service IN (SELECT service_name FROM watched_services)
+"""
+
+# Spans per (service, name, hour label) for the services on the watch list.
+WATCHED_SERVICE_HOURLY_COUNTS_SQL = DECODED_SPANS_SQL + """
+SELECT service, name, time, count(*) AS count FROM labelled
+WHERE service IN (SELECT service_name FROM watched_services) GROUP BY ALL
+"""
+
 
 def span_decode(spark: SparkSession, data_dir: str, mode: str = "PERMISSIVE") -> DataFrame:
     """Every span of every record, object or list, with partition, offset and position."""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from spanscope.plans import requests, text, topic
+from spanscope.plans import requests, spans, text, topic
 
 CASES = [
     (requests.request_hourly_counts, requests.REQUEST_HOURLY_COUNTS_SQL),
@@ -18,6 +18,14 @@ CASES = [
     (text.text_line_lengths, text.TEXT_LINE_LENGTHS_SQL),
     (text.json_file_scan, text.PEOPLE_JSON_SQL),
     (topic.duplicate_message_report, topic.DUPLICATE_PAYLOADS_SQL),
+    (spans.span_hourly_counts, spans.SPAN_HOURLY_COUNTS_SQL),
+    (spans.hours_by_count, spans.HOURS_BY_COUNT_SQL),
+    (spans.service_hourly_counts, spans.SERVICE_HOURLY_COUNTS_SQL),
+    (spans.operation_duration_stats, spans.OPERATION_DURATION_STATS_SQL),
+    (spans.remote_call_counts, spans.REMOTE_CALL_COUNTS_SQL),
+    (spans.server_spans, spans.SERVER_SPANS_SQL),
+    (spans.broadcast_service_lookup, spans.WATCHED_SPANS_SQL),
+    (spans.watched_service_hourly_counts, spans.WATCHED_SERVICE_HOURLY_COUNTS_SQL),
 ]
 
 
