@@ -20,21 +20,22 @@ DEFAULT_SERVICE = "edge-gateway"
 # span; lists give their non-null elements unless one is neither an object nor null.
 DECODED_SPANS_SQL = r"""
 WITH texts AS (
-    SELECT "partition", "offset", TRY(decode(value)) AS t FROM trace_messages WHERE value IS NOT NULL
+    SELECT "partition", "offset", epoch_us("timestamp") AS broker_us, TRY(decode(value)) AS t
+    FROM trace_messages WHERE value IS NOT NULL
 ), docs AS (
-    SELECT "partition", "offset", CAST(t AS JSON) AS doc FROM texts WHERE t IS NOT NULL AND json_valid(t)
+    SELECT "partition", "offset", broker_us, CAST(t AS JSON) AS doc FROM texts WHERE t IS NOT NULL AND json_valid(t)
 ), elements AS (
-    SELECT "partition", "offset", 0 AS position, doc AS e FROM docs WHERE json_type(doc) = 'OBJECT'
+    SELECT "partition", "offset", broker_us, 0 AS position, doc AS e FROM docs WHERE json_type(doc) = 'OBJECT'
     UNION ALL
-    SELECT "partition", "offset", position, e FROM (
-        SELECT "partition", "offset", unnest(CAST(doc AS JSON[])) AS e,
+    SELECT "partition", "offset", broker_us, position, e FROM (
+        SELECT "partition", "offset", broker_us, unnest(CAST(doc AS JSON[])) AS e,
                generate_subscripts(CAST(doc AS JSON[]), 1) - 1 AS position
         FROM docs
         WHERE json_type(doc) = 'ARRAY'
           AND NOT list_contains(list_transform(CAST(doc AS JSON[]), lambda x: json_type(x) NOT IN ('OBJECT', 'NULL')), true)
     ) WHERE json_type(e) = 'OBJECT'
 ), spans AS (
-    SELECT "partition", "offset", position,
+    SELECT "partition", "offset", broker_us, position,
            e ->> '$.traceId' AS traceId, e ->> '$.parentId' AS parentId, e ->> '$.id' AS id,
            e ->> '$.kind' AS kind, e ->> '$.name' AS name,
            CASE WHEN json_type(e, '$.timestamp') = 'BIGINT'
@@ -91,6 +92,23 @@ SERVER_SPANS_SQL = DECODED_SPANS_SQL + """
 SELECT traceId, id, name, service, "timestamp", duration FROM spans WHERE kind = 'SERVER'
 """
 
+# Each span with its hour label, session time zone UTC.
+SPAN_WITH_HOUR_SQL = DECODED_SPANS_SQL + """
+SELECT traceId, id, name, "timestamp", time FROM labelled
+"""
+
+# Spans per (service, time-quality class); broker times are epoch microseconds.
+SPAN_TIME_QUALITY_SQL = DECODED_SPANS_SQL + """
+SELECT service,
+       CASE WHEN "timestamp" IS NULL THEN 'missing'
+            WHEN "timestamp" <= 0 THEN 'zero'
+            WHEN "timestamp" < 100000000000000 THEN 'millis'
+            WHEN "timestamp" > broker_us + 86400000000 THEN 'future'
+            ELSE 'ok' END AS quality,
+       count(*) AS spans
+FROM spans GROUP BY ALL
+"""
+
 # Spans of the services on the watch list (table watched_services).
 WATCHED_SPANS_SQL = DECODED_SPANS_SQL + """
 SELECT traceId, id, kind, name, service, "timestamp" FROM spans

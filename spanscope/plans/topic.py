@@ -35,6 +35,50 @@ def span_decode_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.parquet(out)
 
 
+# Payload shape of every record and the spans it yields (DuckDB dialect, table trace_messages).
+RECORD_SHAPES_SQL = r"""
+WITH texts AS (
+    SELECT "partition", "offset", "key", value, TRY(decode(value)) AS t FROM trace_messages
+), shaped AS (
+    SELECT *,
+           CASE WHEN value IS NULL THEN 'null'
+                WHEN octet_length(value) = 0 OR (t IS NOT NULL AND regexp_matches(t, '^\s*$')) THEN 'empty'
+                WHEN t IS NULL OR NOT json_valid(t) THEN 'malformed'
+                WHEN json_type(t) = 'OBJECT' THEN 'object'
+                WHEN json_type(t) = 'ARRAY' THEN 'array'
+                ELSE 'scalar' END AS shape
+    FROM texts
+), counted AS (
+    SELECT *,
+           CASE WHEN shape = 'object' THEN 1
+                WHEN shape = 'array' AND NOT list_contains(
+                    list_transform(CAST(t AS JSON[]), lambda x: json_type(x) NOT IN ('OBJECT', 'NULL')), true)
+                THEN len(list_filter(CAST(t AS JSON[]), lambda x: json_type(x) = 'OBJECT'))
+                ELSE 0 END AS spans,
+           CASE WHEN shape = 'array' THEN list_contains(
+               list_transform(CAST(t AS JSON[]), lambda x: json_type(x) NOT IN ('OBJECT', 'NULL')), true)
+                ELSE false END AS bad_element
+    FROM shaped
+)
+"""
+
+# Records and spans per payload shape.
+MESSAGE_SHAPE_PROFILE_SQL = RECORD_SHAPES_SQL + """
+SELECT shape, count(*) AS message_count, CAST(sum(spans) AS BIGINT) AS span_count FROM counted GROUP BY shape
+"""
+
+# Records that yield no span, with the reason.
+QUARANTINE_SQL = RECORD_SHAPES_SQL + """
+SELECT "partition", "offset", decode("key") AS "key",
+       CASE WHEN shape IN ('null', 'empty', 'malformed') THEN shape
+            WHEN bad_element THEN 'bad_element'
+            ELSE 'no_spans' END AS reason,
+       CAST(octet_length(value) AS BIGINT) AS value_bytes
+FROM counted
+WHERE spans = 0
+"""
+
+
 def message_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and spans per payload shape."""
     return shape_profile(messages(spark, data_dir))

@@ -6,9 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanscope.operators import traces
 from spanscope.plans.inputs import decoded, span_table
+from spanscope.plans.spans import DECODED_SPANS_SQL
 from spanscope.session import run_dir, work_dir
 
 
+# One row per trace (DuckDB dialect over the decoded spans of trace_messages).
+TRACE_SUMMARY_SQL = DECODED_SPANS_SQL + """
+SELECT traceId,
+       count(*) AS span_count,
+       count(DISTINCT service) AS service_count,
+       min("timestamp") AS start_us,
+       CAST(max(CAST("timestamp" AS HUGEINT) + duration) AS BIGINT) AS end_us,
+       arg_min(name, {'no_ts': "timestamp" IS NULL, 'ts': coalesce("timestamp", 0), 'id': coalesce(id, '')})
+           FILTER (WHERE parentId IS NULL) AS root_name
+FROM spans
+WHERE traceId IS NOT NULL
+GROUP BY traceId
+"""
+
+# Traces holding an error-tagged span (DuckDB dialect over the decoded spans).
+ERROR_TRACES_SQL = DECODED_SPANS_SQL + """
+SELECT traceId,
+       count(*) AS error_spans,
+       list_sort(list_distinct(list(service))) AS services,
+       min("timestamp") AS first_error_us
+FROM spans
+WHERE traceId IS NOT NULL AND has_error
+GROUP BY traceId
+"""
+
+
 def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trace: spans, services, start, end and root operation."""
     s = span_table(spark, data_dir, ("traceId", "parentId", "id", "name", "timestamp", "duration", "localEndpoint"))

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from spanscope.plans import requests, spans, text, topic
+from spanscope.plans import requests, spans, text, topic, traces
 
 CASES = [
     (requests.request_hourly_counts, requests.REQUEST_HOURLY_COUNTS_SQL),
@@ -19,6 +19,12 @@ CASES = [
     (text.json_file_scan, text.PEOPLE_JSON_SQL),
     (topic.duplicate_message_report, topic.DUPLICATE_PAYLOADS_SQL),
     (spans.span_hourly_counts, spans.SPAN_HOURLY_COUNTS_SQL),
+    (spans.span_with_hour, spans.SPAN_WITH_HOUR_SQL),
+    (spans.span_time_quality, spans.SPAN_TIME_QUALITY_SQL),
+    (traces.trace_summary, traces.TRACE_SUMMARY_SQL),
+    (traces.error_trace_report, traces.ERROR_TRACES_SQL),
+    (topic.message_shape_profile, topic.MESSAGE_SHAPE_PROFILE_SQL),
+    (topic.span_decode_quarantine, topic.QUARANTINE_SQL),
     (spans.hours_by_count, spans.HOURS_BY_COUNT_SQL),
     (spans.service_hourly_counts, spans.SERVICE_HOURLY_COUNTS_SQL),
     (spans.operation_duration_stats, spans.OPERATION_DURATION_STATS_SQL),
