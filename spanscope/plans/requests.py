@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spanscope.functions.time import clock_label, hour_start_ms, local_time
 from spanscope.operators import requests as rq
 from spanscope.operators.filters import service_col
+from spanscope.plans import spans as _spans_sql
 from spanscope.plans.inputs import request_lines, span_table
 
 
@@ -167,6 +168,30 @@ def approx_distinct_clients_per_hour(spark: SparkSession, data_dir: str, rsd: fl
     )
 
 
+# Requests carrying a trace header, with the spans and services of that trace
+# (DuckDB dialect, tables request_log_lines and trace_messages).
+REQUEST_TRACE_JOIN_SQL = _spans_sql.DECODED_SPANS_SQL + """
+, headed AS (
+    SELECT path, line_no, value -> '$.headers' AS h
+    FROM request_log_lines
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.headers') = 'OBJECT'
+), keyed AS (
+    SELECT path, line_no, h,
+           list_sort(list_filter(json_keys(h), lambda k: lower(k) = 'x-b3-traceid'))[1] AS header
+    FROM headed
+), requests AS (
+    SELECT path, line_no, (h -> header) ->> 0 AS trace_id FROM keyed WHERE header IS NOT NULL
+), per_trace AS (
+    SELECT traceId, count(*) AS span_count, count(DISTINCT service) AS service_count
+    FROM spans WHERE traceId IS NOT NULL GROUP BY traceId
+)
+SELECT r.path, r.line_no, r.trace_id,
+       coalesce(p.span_count, 0) AS span_count, coalesce(p.service_count, 0) AS service_count
+FROM requests r LEFT JOIN per_trace p ON r.trace_id = p.traceId
+WHERE r.trace_id IS NOT NULL
+"""
+
+
 def request_trace_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request carrying a trace header, with the span and service counts of that trace.
 

@@ -13,6 +13,7 @@ CASES = [
     (requests.request_hour_floor, requests.REQUEST_HOUR_FLOOR_SQL),
     (requests.request_clock_label, requests.REQUEST_CLOCK_LABEL_SQL),
     (requests.request_path_counts, requests.REQUEST_PATH_COUNTS_SQL),
+    (requests.request_trace_join, requests.REQUEST_TRACE_JOIN_SQL),
     (requests.request_session_counts, requests.REQUEST_SESSION_COUNTS_SQL),
     (text.text_total_length, text.TEXT_TOTAL_LENGTH_SQL),
     (text.text_line_lengths, text.TEXT_LINE_LENGTHS_SQL),
