@@ -25,16 +25,66 @@ def request_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed(spark, data_dir).drop("parsed")
 
 
+# The same result in SQL (DuckDB dialect, table request_log_lines).
+REQUEST_BODY_JSON_KINDS_SQL = """
+WITH r AS (
+    SELECT path, line_no, value ->> '$.body' AS body
+    FROM request_log_lines
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), k AS (
+    SELECT path, line_no, body,
+           CASE WHEN json_valid(body) THEN json_type(body) END AS t
+    FROM r WHERE body IS NOT NULL
+)
+SELECT path, line_no,
+       CASE t WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+              WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+              WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number'
+              WHEN 'HUGEINT' THEN 'number' END AS body_kind,
+       CASE WHEN t = 'OBJECT' AND (json_type(body, '$.k') = 'BIGINT'
+                 OR (json_type(body, '$.k') = 'UBIGINT' AND CAST(body ->> '$.k' AS HUGEINT) <= 9223372036854775807))
+            THEN CAST(body ->> '$.k' AS BIGINT) END AS k
+FROM k
+"""
+
+
 def request_body_json_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level JSON type of every request body; bad JSON gives null, never an error."""
     return rq.body_kinds(parsed(spark, data_dir))
 
 
+# The same result in SQL (DuckDB dialect, table request_log_lines, session time zone UTC).
+REQUEST_LOCAL_TIME_SQL = """
+WITH r AS (
+    SELECT path, line_no,
+           CASE WHEN json_type(value, '$.time') IN ('UBIGINT', 'BIGINT')
+                THEN CAST(value ->> '$.time' AS BIGINT) END AS time
+    FROM request_log_lines
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+)
+SELECT path, line_no, time, make_timestamp(time * 1000) AS local_time FROM r WHERE time IS NOT NULL
+"""
+
+
 def request_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local wall-clock time of each request with an epoch-ms time."""
     return rq.timed(parsed(spark, data_dir)).select("path", "line_no", "time", local_time("time").alias("local_time"))
 
 
+# The same result in SQL (DuckDB dialect, table request_log_lines, session time zone UTC).
+REQUEST_WALLCLOCK_MILLIS_SQL = r"""
+WITH r AS (
+    SELECT path, line_no, value ->> '$.time' AS wall_clock
+    FROM request_log_lines
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.time') = 'VARCHAR'
+)
+SELECT path, line_no, wall_clock,
+       CASE WHEN regexp_full_match(wall_clock, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+            THEN epoch_ms(try_strptime(wall_clock, '%Y-%m-%d %H:%M:%S')) END AS epoch_ms
+FROM r
+"""
+
+
 def request_wallclock_millis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request times written as local wall-clock text, turned into epoch ms."""
     return rq.wallclock_times(lines(spark, data_dir))

@@ -14,6 +14,9 @@ CASES = [
     (requests.request_clock_label, requests.REQUEST_CLOCK_LABEL_SQL),
     (requests.request_path_counts, requests.REQUEST_PATH_COUNTS_SQL),
     (requests.request_trace_join, requests.REQUEST_TRACE_JOIN_SQL),
+    (requests.request_local_time, requests.REQUEST_LOCAL_TIME_SQL),
+    (requests.request_wallclock_millis, requests.REQUEST_WALLCLOCK_MILLIS_SQL),
+    (requests.request_body_json_kinds, requests.REQUEST_BODY_JSON_KINDS_SQL),
     (requests.request_session_counts, requests.REQUEST_SESSION_COUNTS_SQL),
     (text.text_total_length, text.TEXT_TOTAL_LENGTH_SQL),
     (text.text_line_lengths, text.TEXT_LINE_LENGTHS_SQL),
