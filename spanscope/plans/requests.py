@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spanscope.functions.time import clock_label, hour_start_ms, local_time
 from spanscope.operators import requests as rq
 from spanscope.operators.filters import service_col
-from spanscope.plans import spans as _spans_sql
+from spanscope.plans.spans import DECODED_SPANS_SQL
 from spanscope.plans.inputs import request_lines, span_table
 
 
@@ -220,7 +220,7 @@ def approx_distinct_clients_per_hour(spark: SparkSession, data_dir: str, rsd: fl
 
 # Requests carrying a trace header, with the spans and services of that trace
 # (DuckDB dialect, tables request_log_lines and trace_messages).
-REQUEST_TRACE_JOIN_SQL = _spans_sql.DECODED_SPANS_SQL + """
+REQUEST_TRACE_JOIN_SQL = DECODED_SPANS_SQL + """
 , headed AS (
     SELECT path, line_no, value -> '$.headers' AS h
     FROM request_log_lines

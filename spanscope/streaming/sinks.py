@@ -10,12 +10,34 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 EPOCH = "epoch"
 
+# State partitions of the running aggregates.  Their state is one row per hour, slice
+# or (hour, method), and the input is combined map-side before the state shuffle, so
+# a few partitions suffice at any data size; the number is fixed in the checkpoint.
+STATE_PARTITIONS = 16
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int | None):
+    """Apply ``n`` shuffle partitions while a query starts (it copies the session then)."""
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
 
 def trigger_options(processing_time: str | None = None) -> dict:
     """``availableNow`` (drain what exists, then stop) unless a processing-time interval is given."""
@@ -39,6 +61,7 @@ def epochs_to_folder(
     output_mode: str = "update",
     processing_time: str | None = None,
     on_batch=None,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Write each batch's result rows (updated or complete) to ``out/epoch=<batch id>``."""
 
@@ -51,8 +74,10 @@ def epochs_to_folder(
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
+        .trigger(**trigger_options(processing_time))
     )
-    return w.trigger(**trigger_options(processing_time)).start()
+    with _shuffle_partitions(df.sparkSession, state_partitions):
+        return w.start()
 
 
 def committed(spark: SparkSession, folder: str) -> bool:

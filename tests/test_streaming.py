@@ -140,3 +140,9 @@ def test_batch_written_once(spark, tmp_path):
     write_batch_once(rows, folder)
     write_batch_once(rows, folder)  # a re-run of the same batch after a restart
     assert spark.read.parquet(folder).count() == 5
+
+
+def test_state_partitions_leave_session_unchanged(spark, d, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.stream_hourly_counts(spark, d, str(tmp_path / "o"), str(tmp_path / "c"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
