@@ -47,6 +47,7 @@ WITH texts AS (
                       AND CAST(e ->> '$.duration' AS HUGEINT) <= 9223372036854775807)
                 THEN CAST(e ->> '$.duration' AS BIGINT) END AS duration,
            json_type(e, '$.tags') = 'OBJECT' AND list_contains(json_keys(e, '$.tags'), 'error') AS has_error,
+           CASE WHEN json_type(e, '$.tags') = 'OBJECT' THEN e -> '$.tags' END AS tags,
            CASE WHEN json_type(e, '$.localEndpoint') = 'OBJECT' THEN e ->> '$.localEndpoint.serviceName' END AS service,
            CASE WHEN json_type(e, '$.remoteEndpoint') = 'OBJECT' THEN e ->> '$.remoteEndpoint.serviceName' END AS remote_service
     FROM elements
@@ -109,6 +110,26 @@ SELECT service,
 FROM spans GROUP BY ALL
 """
 
+# Spans carrying each tag key per service, with the longest value in characters.
+SPAN_TAG_KEY_COUNTS_SQL = DECODED_SPANS_SQL + """
+, tagged AS (SELECT service, tags, unnest(json_keys(tags)) AS tag_key FROM spans WHERE tags IS NOT NULL)
+SELECT service, tag_key, count(*) AS spans, CAST(max(length(tags ->> tag_key)) AS BIGINT) AS max_value_chars
+FROM tagged GROUP BY ALL
+"""
+
+# Spans delivered more than an hour after they ended; broker_ts as UTC wall-clock time.
+LATE_SPANS_SQL = DECODED_SPANS_SQL + """
+, ended AS (
+    SELECT "partition", "offset", traceId, id, broker_us,
+           CAST("timestamp" AS HUGEINT) + duration AS span_end
+    FROM spans WHERE "timestamp" IS NOT NULL AND duration IS NOT NULL
+)
+SELECT "partition", "offset", traceId, id, CAST(span_end AS BIGINT) AS span_end_us,
+       make_timestamp(broker_us) AS broker_ts, CAST(broker_us - span_end AS BIGINT) AS lateness_us
+FROM ended
+WHERE span_end BETWEEN -9223372036854775808 AND 9223372036854775807 AND broker_us - span_end > 3600000000
+"""
+
 # Spans of the services on the watch list (table watched_services).
 WATCHED_SPANS_SQL = DECODED_SPANS_SQL + """
 SELECT traceId, id, kind, name, service, "timestamp" FROM spans

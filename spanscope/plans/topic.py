@@ -13,6 +13,13 @@ from spanscope.session import run_dir
 from spanscope.sources.topic import KafkaTopic, read_kafka, topic_records
 
 
+# The record table in SQL (DuckDB dialect, table trace_messages); broker_ts as UTC wall-clock time.
+TOPIC_RECORDS_SQL = """
+SELECT "partition", "offset", decode("key") AS "key", value, make_timestamp(epoch_us("timestamp")) AS broker_ts
+FROM trace_messages
+"""
+
+
 def topic_scan_batch(spark: SparkSession, data_dir: str, kafka: KafkaTopic | None = None) -> DataFrame:
     """Every record of the topic, read once from the earliest offset of each partition.
 

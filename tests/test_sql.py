@@ -22,8 +22,11 @@ CASES = [
     (text.text_line_lengths, text.TEXT_LINE_LENGTHS_SQL),
     (text.json_file_scan, text.PEOPLE_JSON_SQL),
     (topic.duplicate_message_report, topic.DUPLICATE_PAYLOADS_SQL),
+    (topic.topic_scan_batch, topic.TOPIC_RECORDS_SQL),
     (spans.span_hourly_counts, spans.SPAN_HOURLY_COUNTS_SQL),
     (spans.span_with_hour, spans.SPAN_WITH_HOUR_SQL),
+    (spans.span_tag_key_counts, spans.SPAN_TAG_KEY_COUNTS_SQL),
+    (spans.late_span_report, spans.LATE_SPANS_SQL),
     (spans.span_time_quality, spans.SPAN_TIME_QUALITY_SQL),
     (traces.trace_summary, traces.TRACE_SUMMARY_SQL),
     (traces.error_trace_report, traces.ERROR_TRACES_SQL),
