@@ -54,6 +54,28 @@ def span_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return spark.read.parquet(out)
 
 
+# Depth and root of every node by walking parent links (DuckDB dialect, recursive).
+TRACE_DEPTH_SQL = DECODED_SPANS_SQL.replace("WITH texts AS", "WITH RECURSIVE texts AS", 1) + """
+, nodes AS (
+    SELECT traceId, id, CASE WHEN min(parentId) = id THEN NULL ELSE min(parentId) END AS link
+    FROM spans WHERE traceId IS NOT NULL AND id IS NOT NULL
+    GROUP BY traceId, id
+), walk(traceId, id, cur, depth, visited) AS (
+    SELECT traceId, id, id, 0, [id] FROM nodes
+    UNION ALL
+    SELECT w.traceId, w.id, n.link, w.depth + 1, list_append(w.visited, n.link)
+    FROM walk w JOIN nodes n ON n.traceId = w.traceId AND n.id = w.cur
+    WHERE n.link IS NOT NULL AND NOT list_contains(w.visited, n.link)
+), last_step AS (
+    SELECT traceId, id, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY traceId, id
+)
+SELECT l.traceId, l.id,
+       CASE WHEN n.id IS NOT NULL AND n.link IS NULL THEN CAST(l.depth AS INTEGER) END AS depth,
+       CASE WHEN n.id IS NOT NULL AND n.link IS NULL THEN l.cur END AS root_id
+FROM last_step l LEFT JOIN nodes n ON n.traceId = l.traceId AND n.id = l.cur
+"""
+
+
 def trace_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth and root of every span node, by pointer jumping over parent links."""
     work_dir(spark)  # makes sure reliable checkpoints have a folder

@@ -29,6 +29,7 @@ CASES = [
     (spans.late_span_report, spans.LATE_SPANS_SQL),
     (spans.span_time_quality, spans.SPAN_TIME_QUALITY_SQL),
     (traces.trace_summary, traces.TRACE_SUMMARY_SQL),
+    (traces.trace_depth, traces.TRACE_DEPTH_SQL),
     (traces.error_trace_report, traces.ERROR_TRACES_SQL),
     (topic.message_shape_profile, topic.MESSAGE_SHAPE_PROFILE_SQL),
     (topic.span_decode_quarantine, topic.QUARANTINE_SQL),
