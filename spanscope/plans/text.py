@@ -83,6 +83,34 @@ def json_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.people_from_json(_files(spark, data_dir, "json"))
 
 
+# The same result in SQL (DuckDB dialect, table text_files).
+PEOPLE_CSV_SQL = r"""
+WITH bodies AS (
+    SELECT path, regexp_replace(content, '(\r?\n)$', '') AS body
+    FROM text_files
+    WHERE file_format = 'csv' AND content <> ''
+), lines AS (
+    SELECT path,
+           unnest(string_split_regex(body, '\r?\n')) AS line,
+           generate_subscripts(string_split_regex(body, '\r?\n'), 1) AS line_no
+    FROM bodies
+), fields AS (
+    SELECT path, line_no,
+           CASE WHEN starts_with(line, '"')
+                THEN replace(regexp_extract(line, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                ELSE split_part(line, ',', 1) END AS name,
+           CASE WHEN starts_with(line, '"')
+                THEN split_part(regexp_replace(line, '^"(?:[^"]|"")*"[^,]*,?', ''), ',', 1)
+                ELSE CASE WHEN contains(line, ',') THEN split_part(line, ',', 2) END END AS age_text
+    FROM lines
+    WHERE line_no > 1 AND line <> ''
+)
+SELECT path, CAST(line_no AS BIGINT) AS line_no, name,
+       CASE WHEN regexp_full_match(age_text, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(age_text) AS INTEGER) END AS age
+FROM fields
+"""
+
+
 def csv_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """People rows from CSV files with a header line and CRLF line ends."""
     return text.people_from_csv(_files(spark, data_dir, "csv"))

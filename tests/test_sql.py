@@ -21,6 +21,7 @@ CASES = [
     (text.text_total_length, text.TEXT_TOTAL_LENGTH_SQL),
     (text.text_line_lengths, text.TEXT_LINE_LENGTHS_SQL),
     (text.json_file_scan, text.PEOPLE_JSON_SQL),
+    (text.csv_file_scan, text.PEOPLE_CSV_SQL),
     (topic.duplicate_message_report, topic.DUPLICATE_PAYLOADS_SQL),
     (topic.topic_scan_batch, topic.TOPIC_RECORDS_SQL),
     (spans.span_hourly_counts, spans.SPAN_HOURLY_COUNTS_SQL),
