@@ -31,7 +31,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document for each group of near copies."""
-    dropped = minhash.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    dropped = minhash.near_duplicates(docs).where("not kept").select("doc_id").distinct().hint("merge")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

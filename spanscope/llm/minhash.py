@@ -25,7 +25,7 @@ BAND_ROWS = 6
 #: Chance that a pair just at the threshold shares no band.
 MISS = 1e-5
 #: Documents of one bucket that a task compares at a time.
-BLOCK = 96
+BLOCK = 512
 MIX = 0x9E3779B97F4A7C15
 
 
@@ -174,7 +174,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     keyed = first.select(F.col("first").alias("doc_id"), F.explode("bands").alias("key"))
     buckets = keyed.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
     members = stored(keyed.join(buckets, "key"), "buckets")
-    texts = stored(docs.join(members.select("doc_id").distinct(), "doc_id"), "candidate-texts")
+    # Candidates are a share of all documents, so no size of corpus makes them small enough to broadcast.
+    candidates = members.select("doc_id").distinct().hint("merge")
+    texts = stored(docs.join(candidates, "doc_id"), "candidate-texts")
 
     pairs = members.where(F.col("doc_id") != F.col("pivot")).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
     links = stored(_confirmed(pairs, texts, words, percent), "links")
