@@ -7,7 +7,10 @@ builds ``[`` text ``,0]`` and asks ``json_array_length`` (a streaming token scan
 that builds nothing) for the element count: it is 2 only when the text is one
 complete value that the scan left right before the appended ``,0]``.  Trailing
 text, a second value or a stray closing bracket (``null]``) all change the count
-or make the scan fail.
+or make the scan fail.  ``[`` text ``]`` must hold one element as well, or several values
+before a closing bracket (``1,2]``) would pass.  The scan also takes single quotes and raw
+control characters; only texts that hold such characters go through a strict parser,
+which refuses objects that repeat a key, too.
 """
 
 from pyspark.sql import Column
@@ -29,9 +32,18 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"^\s*$")
 
 
+#: Characters that the token scan may have let pass outside the JSON standard.
+LENIENT = r"['\x00-\x1f]"
+
+
 def is_single_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one valid JSON value, surrounding white space allowed."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+
+    def length(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
+
+    strict = ~text.rlike(LENIENT) | F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return F.coalesce((length(",0]") == 2) & (length("]") == 1) & strict, F.lit(False))
 
 
 def json_kind(text: Column) -> Column:

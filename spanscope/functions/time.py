@@ -55,19 +55,18 @@ def hour_label(us) -> Column:
     return F.date_format(F.timestamp_micros(micros_truncated_to_millis(us)), HOUR_LABEL_PATTERN)
 
 
-# Epoch ms of 0001-01-01 and 9999-12-31 23:59:59.999 UTC: the range Spark's timestamps cover.
-MIN_MS = -62_135_596_800_000
-MAX_MS = 253_402_300_799_999
+# Spark's timestamps count microseconds in 64 bits, which reach about 290,000 years either way.
+MAX_MS = 9_200_000_000_000_000
 
 
 def _instant(ms) -> Column:
-    """Timestamp of an epoch-ms value; null outside the years 1 to 9999."""
+    """Timestamp of an epoch-ms value; null only where Spark has no timestamp for it."""
     ms = _col(ms)
-    return F.when(ms.between(MIN_MS, MAX_MS), F.timestamp_micros(ms * 1000))
+    return F.when(ms.between(-MAX_MS, MAX_MS), F.timestamp_micros(ms * 1000))
 
 
 def local_date(ms) -> Column:
-    """Local calendar date of an epoch-ms value; null outside the years 1 to 9999."""
+    """Local calendar date of an epoch-ms value."""
     return F.to_date(_instant(ms))
 
 

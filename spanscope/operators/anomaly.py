@@ -19,6 +19,10 @@ from spanscope.operators.filters import service_col
 ACCURACY = 10_000
 
 
+#: Least interquartile range of ln(duration): quartiles 5 per cent apart.
+MIN_SPREAD = 0.05
+
+
 def duration_profiles(spans: DataFrame) -> DataFrame:
     """Per (service, name): spans with a positive duration and quartiles of ln(duration)."""
     timed = spans.where(F.col("duration") > 0).select(
@@ -46,8 +50,8 @@ def flag_duration_anomalies(
     """Every span with a positive duration, its operation's median and an anomaly flag.
 
     score is the distance from the median in interquartile ranges (log scale); the
-    flag needs the span outside the fences, so a constant-duration operation flags only
-    durations that differ from the constant.  The timed spans feed both the profile
+    flag needs the span outside the fences, and the range is taken to be MIN_SPREAD at
+    least, so an operation of constant duration flags only clear departures.  The timed spans feed both the profile
     and the join back to it, so they are materialised once with ``cut_lineage`` (a
     reliable checkpoint by default) rather than decoded twice.
     """
@@ -62,7 +66,8 @@ def flag_duration_anomalies(
         timed["service"].eqNullSafe(profiles["service"]) & timed["name"].eqNullSafe(profiles["name"]),
     ).drop(profiles["service"]).drop(profiles["name"])
     log_d = F.ln(F.col("duration").cast("double"))
-    iqr = F.col("log_q3") - F.col("log_q1")
+    # Operations that nearly always take the same time still vary by a few per cent.
+    iqr = F.greatest(F.col("log_q3") - F.col("log_q1"), F.lit(MIN_SPREAD))
     outside = (log_d > F.col("log_q3") + F.lit(k) * iqr) | (log_d < F.col("log_q1") - F.lit(k) * iqr)
     return joined.select(
         "traceId",
@@ -72,6 +77,6 @@ def flag_duration_anomalies(
         "timestamp",
         "duration",
         F.round(F.exp("log_median")).cast("bigint").alias("median_duration"),
-        F.when(iqr > 0, (log_d - F.col("log_median")) / iqr).alias("score"),
+        ((log_d - F.col("log_median")) / iqr).alias("score"),
         ((F.col("profile_spans") >= min_spans) & outside).alias("is_anomaly"),
     )

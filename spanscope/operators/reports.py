@@ -58,14 +58,16 @@ def last_24_hours(spark, df: DataFrame, as_of=None) -> DataFrame:
     """Span counts on the 24 local hour starts ending at as_of's hour, 0 for empty hours."""
     as_of_ms = resolve_as_of(as_of)
     last = hour_start_ms(F.lit(as_of_ms))
-    axis = spark.range(24).select((last - (F.lit(23) - F.col("id")) * HOUR_MS).alias("hour_start_ms"))
-    first = last - 23 * HOUR_MS
+    # Steps back in time, so that a clock change neither repeats a local hour nor makes one up.
+    axis = spark.range(27).select(hour_start_ms(F.lit(as_of_ms) - F.col("id") * HOUR_MS).alias("hour_start_ms"))
+    axis = axis.distinct().orderBy(F.desc("hour_start_ms")).limit(24)
+    first = last - 27 * HOUR_MS
     hours = df.select(hour_start_ms(span_millis("timestamp")).alias("hour_start_ms"))
     counts = count_by(hours.where((F.col("hour_start_ms") >= first) & (F.col("hour_start_ms") <= last)), "hour_start_ms")
-    # At most 24 count rows survive the filter, so shipping them is bounded.
+    # At most 28 count rows survive the filter, so shipping them is bounded.
     return axis.join(F.broadcast(counts), "hour_start_ms", "left").select(
         "hour_start_ms", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
-    )
+    ).orderBy("hour_start_ms")
 
 
 def lookback_flag(df: DataFrame, as_of=None, lookback_ms: int = 82_800_000) -> DataFrame:

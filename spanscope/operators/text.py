@@ -30,7 +30,7 @@ def people_from_json(files: DataFrame) -> DataFrame:
     A file whose content is not a JSON array of objects gives no rows.
     """
     parsed = F.when(
-        is_single_json_value(F.col("content")),
+        is_single_json_value(F.col("content")) & F.col("content").rlike(r"^\s*\["),
         F.from_json(F.col("content"), f"array<{PEOPLE_JSON.simpleString()}>"),
     )
     return (

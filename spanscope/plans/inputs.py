@@ -4,16 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanscope.operators.decode import decode_spans, spans
 from spanscope.session import table_path
-from spanscope.sources.topic import read_topic_table, spread_small_scan
+from spanscope.sources.topic import read_topic_table
 
 
-def messages(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    """Topic records of trace_messages, schema checked on read.
-
-    With ``spread`` a scan with fewer splits than task slots is spread before parsing.
-    """
-    df = read_topic_table(spark, table_path(data_dir, "trace_messages"))
-    return spread_small_scan(df) if spread else df
+def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records of trace_messages, schema checked on read."""
+    return read_topic_table(spark, table_path(data_dir, "trace_messages"))
 
 
 def span_table(spark: SparkSession, data_dir: str, fields=None) -> DataFrame:
@@ -31,10 +27,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """request_log_lines, spread over the task slots when the scan is small."""
-    return spread_small_scan(table(spark, data_dir, "request_log_lines"), ("path", "line_no"))
+    """Request-log lines, one row for each."""
+    return table(spark, data_dir, "request_log_lines")
 
 
 def text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """text_files (whole files), spread over the task slots when the scan is small."""
-    return spread_small_scan(table(spark, data_dir, "text_files"), ("path",))
+    """Whole text files, one row for each."""
+    return table(spark, data_dir, "text_files")

@@ -97,23 +97,30 @@ def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
-def stream_topic_table(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+def stream_files(
+    spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet record files of ``folder`` (optionally matching ``file_glob``).
+    """Stream the Parquet files of ``folder``, or of the table named ``file_glob`` in it.
 
-    Files are taken in modification order, each at most once; the checkpoint of the
-    writing query records which files were read.
+    A table may be one file or a folder of part files. Files are taken in modification order,
+    each at most once; the checkpoint of the writing query records which files were read.
     """
-    reader = spark.readStream.schema(MESSAGE)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    if file_glob and "*" not in file_glob:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{file_glob}")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path) and files.getFileStatus(path).isDirectory():
+            return reader.parquet(f"{folder}/{file_glob}")
+    return (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(folder)
+
+
+def stream_topic_table(
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream the topic's record files, see :func:`stream_files`."""
+    return stream_files(spark, folder, MESSAGE, file_glob, max_files_per_trigger)
 
 
 def topic_records(messages: DataFrame) -> DataFrame:
@@ -126,17 +133,3 @@ def topic_records(messages: DataFrame) -> DataFrame:
         "value",
         F.col("timestamp").alias("broker_ts"),
     )
-
-
-def spread_small_scan(df: DataFrame, keys=("partition", "offset")) -> DataFrame:
-    """Hash-spread a scan that has fewer splits than the cluster has task slots.
-
-    JSON parsing is CPU-bound per row; a small table stored in one or two Parquet row
-    groups would otherwise be parsed by one or two tasks.  A large table already has
-    more splits than slots and is returned unchanged, so no shuffle is added at scale.
-    Hashing on ``keys`` keeps the placement deterministic for task retries.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, *keys)

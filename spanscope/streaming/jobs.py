@@ -18,7 +18,7 @@ from spanscope.operators import requests as rq
 from spanscope.operators.decode import decode_spans, parsed_spans, quarantine, span_count
 from spanscope.schemas import REQUEST_LINE, SPAN_FIELDS
 from spanscope.session import run_dir
-from spanscope.sources.topic import stream_topic_table
+from spanscope.sources.topic import stream_files, stream_topic_table
 from spanscope.streaming.sinks import (
     append_to_folder,
     epochs_to_folder,
@@ -63,16 +63,15 @@ def busiest_hours_stream(messages: DataFrame, service: str, as_of=None) -> DataF
     return reports.busiest_hours(reports.count_by(reports.with_hour(s), "time"))
 
 
-def slice_counts_stream(messages: DataFrame, slice_seconds: int = 5, watermark: str = "1 hour") -> DataFrame:
+def slice_counts_stream(messages: DataFrame, slice_seconds: int = 5) -> DataFrame:
     """Messages and decoded spans per slice of the record (arrival) time, all records counted.
 
-    Arrival times only move forward, so a slice is final once the watermark passes it
-    and its state is dropped; state stays bounded on an endless stream.
+    Partitions and files do not arrive in order of time, so there is no watermark: a record
+    counts however late it comes. State is one row for each slice that had records.
     """
     n = span_count(parsed_spans("value", ("id",)))
     return (
-        messages.withWatermark("timestamp", watermark)
-        .select("timestamp", n.alias("n"))
+        messages.select("timestamp", n.alias("n"))
         .groupBy(F.window("timestamp", f"{slice_seconds} seconds"))
         .agg(F.count(F.lit(1)).alias("message_count"), F.sum("n").cast("bigint").alias("span_count"))
         .select(F.col("window.start").alias("batch_start"), "message_count", "span_count")
@@ -239,7 +238,7 @@ def stream_request_hourly_counts(
 ) -> DataFrame:
     """Running request counts per local hour and method over the request-log lines."""
     out, ckpt = _paths(spark, "request_hourly_counts", out_dir, checkpoint)
-    lines = spark.readStream.schema(REQUEST_LINE).option("pathGlobFilter", REQUEST_FILES).parquet(data_dir)
+    lines = stream_files(spark, data_dir, REQUEST_LINE, REQUEST_FILES)
     run_to_end(epochs_to_folder(request_hourly_counts_stream(lines), out, ckpt, "update"))
     return latest_by_key(spark, out, ["hour_start_ms", "method"], ["requests"])
 

@@ -11,6 +11,8 @@ from spanscope.plans import requests, spans, text, topic, traces
 TWO_PARSES = {"request_body_json_kinds", "request_trace_join", "json_dynamic_parse"}
 # Jobs that act while they are built (writes, checkpoints); their plans are read-backs.
 EAGER = {"span_decode_quarantine", "span_dedup", "trace_depth", "service_dependency_links", "operation_duration_anomaly"}
+# Token scans that make up one test for a single valid JSON value.
+SCANS = 2
 HELPERS = {"lines", "parsed", "latest_record_ms"}
 
 
@@ -35,12 +37,12 @@ def test_flagship_plan(spark, d):
     from spanscope.operators.decode import spans as decode
     from spanscope.plans.inputs import messages
 
-    # Without the small-scan spread (which a large table never gets): scan, decode, one shuffle.
+    # Scan, decode, one shuffle.
     core = reports.operation_hour_counts(
-        reports.flagship_filter(decode(messages(spark, d, spread=False), ("kind", "name", "timestamp")), 1749945600000)
+        reports.flagship_filter(decode(messages(spark, d), ("kind", "name", "timestamp")), 1749945600000)
     )
     plan = plan_of(core)
-    assert plan.count("from_json") == 1 and plan.count("lengthOfJsonArray") == 1
+    assert plan.count("from_json") == 1 and plan.count("lengthOfJsonArray") == SCANS
     assert plan.count("Exchange hashpartitioning") == 1
     assert "ReadSchema: struct<value:binary>" in plan
     assert "EvalPython" not in plan
@@ -52,5 +54,5 @@ def test_each_payload_parsed_once(spark, d, name, fn):
     plan = plan_of(fn(spark, d))
     limit = 2 if name in TWO_PARSES else 1
     assert plan.count("from_json") <= limit
-    assert plan.count("lengthOfJsonArray") <= limit
+    assert plan.count("lengthOfJsonArray") <= SCANS * limit
     assert "EvalPython" not in plan

@@ -122,3 +122,9 @@ def test_decode_matches_brute_force(spark, values):
             want.append((offset, pos, s["id"], s["name"], s["timestamp"], s["duration"],
                          s["service"] if isinstance(le, dict) else None))
     assert got == sorted(want)
+
+
+def test_only_strict_json_is_a_single_value(spark):
+    texts = {'{"a":1}': True, '{"a":1},{"b":2}]': False, "{'a':1}": False, '{"a":"x\ty"}': False, "null]": False, '{"a":"it\'s"}': True, '[1,\n2]': True}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ok for r in df.select("t", is_single_json_value(F.col("t")).alias("ok")).collect()} == texts

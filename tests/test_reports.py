@@ -5,6 +5,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
+from spanscope.operators.reports import last_24_hours
 from spanscope.plans import spans as plans
 from spanscope.plans import traces as trace_plans
 from tests import brute
@@ -272,3 +273,12 @@ def test_reports_over_landed_spans(spark, case, tmp_path):
     assert counter(landed.collect()) == counter(direct.collect())
     plan = landed._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(timestamp)" in plan and "GreaterThanOrEqual(timestamp," in plan
+
+
+def test_24_hours_across_a_clock_change(utc):
+    utc.conf.set("spark.sql.session.timeZone", "America/New_York")
+    as_of = 1730654100000  # 2024-11-03 12:15 in New York, hours after clocks went back
+    spans = utc.createDataFrame([(1730611800000000,), (1730615400000000,)], "timestamp bigint")  # both at 01:30
+    rows = last_24_hours(utc, spans, as_of).collect()
+    assert len({r.hour_start_ms for r in rows}) == 24
+    assert {r.hour_start_ms: r["count"] for r in rows if r["count"]} == {1730610000000: 2}

@@ -54,9 +54,9 @@ def test_cutoff():
     assert cutoff_micros(1706617800000) == 1706535000000000
 
 
-def test_out_of_range_times_are_null(utc):
-    df = utc.createDataFrame([(9223372036854775,), (-9223372036854775,), (253402300799999,)], "ms bigint")
-    rows = df.select(hour_start_ms("ms").alias("h"), clock_label("ms").alias("c"), local_time("ms").alias("t")).collect()
-    assert [r.h for r in rows] == [None, None, 253402297200000]
-    assert [r.c for r in rows] == [None, None, "23:59"]
-    assert rows[0].t is None
+def test_far_times_keep_their_hour(utc):
+    far = [253402300799999, 253402300800000, 1_000_000_000_000_000, -100_000_000_000_000, 9_223_372_036_854_775_807]
+    df = utc.createDataFrame([(ms,) for ms in far], "ms bigint")
+    rows = df.select(hour_start_ms("ms").alias("h"), clock_label("ms").alias("c")).collect()
+    assert [r.h for r in rows] == [ms - ms % 3_600_000 for ms in far[:-1]] + [None]
+    assert [r.c for r in rows] == [f"{ms // 3_600_000 % 24:02}:{ms // 60_000 % 60:02}" for ms in far[:-1]] + [None]
