@@ -24,6 +24,8 @@ PROBES = 4
 SEGMENT = 1 << 16
 #: Line hashes that a task gathers before it hands on a filter.
 FLUSH = 2_000_000
+#: A line with more than this share of all suspected repeats is joined by broadcast.
+FREQUENT_SHARE = 0.001
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -138,7 +140,13 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, f
 
     suspects = probed.select("row", "doc_id", F.explode("suspects").alias("key"))
     repeats = suspects.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keep")).where(F.col("n") >= min_docs)
-    drops = suspects.join(repeats, "key").where(~F.col("doc_id").eqNullSafe(F.col("keep")))
+    # Lines with more than a fixed share of all hits are few, so their digests are broadcast; the others are shuffled.
+    is_frequent = F.col("n") > suspects.count() * FREQUENT_SHARE
+    frequent = repeats.where(is_frequent).select(F.sha2("key", 256).alias("digest"), F.struct("keep").alias("known"))
+    found = suspects.withColumn("digest", F.sha2("key", 256)).join(F.broadcast(frequent), "digest", "left")
+    rare = found.where(F.col("known").isNull()).select("row", "doc_id", "key").join(repeats.where(~is_frequent), "key")
+    drops = found.where(F.col("known").isNotNull()).select("row", "doc_id", "key", "known.keep").union(rare.select("row", "doc_id", "key", "keep"))
+    drops = drops.where(~F.col("doc_id").eqNullSafe(F.col("keep")))
     drops = drops.groupBy("row").agg(F.collect_list("key").alias("drops"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
