@@ -1,41 +1 @@
 """Column-level building blocks: JSON shape tests and local-time conversions."""
-
-from spanscope.functions.json import (
-    is_blank,
-    is_single_json_value,
-    json_kind,
-    payload_text,
-    raw_text,
-)
-from spanscope.functions.time import (
-    HOUR_LABEL_PATTERN,
-    LOOKBACK_MS,
-    clock_label,
-    cutoff_micros,
-    hour_label,
-    hour_start_ms,
-    local_date,
-    local_time,
-    register_hour_label,
-    resolve_as_of,
-    wallclock_to_millis,
-)
-
-__all__ = [
-    "HOUR_LABEL_PATTERN",
-    "LOOKBACK_MS",
-    "clock_label",
-    "cutoff_micros",
-    "hour_label",
-    "hour_start_ms",
-    "is_blank",
-    "is_single_json_value",
-    "json_kind",
-    "local_date",
-    "local_time",
-    "payload_text",
-    "raw_text",
-    "register_hour_label",
-    "resolve_as_of",
-    "wallclock_to_millis",
-]

@@ -17,8 +17,8 @@ from spanscope.operators import filters, reports
 from spanscope.operators import requests as rq
 from spanscope.operators.decode import decode_spans, parsed_spans, quarantine, span_count
 from spanscope.schemas import REQUEST_LINE, SPAN_FIELDS
-from spanscope.session import run_dir
-from spanscope.sources.topic import stream_files, stream_topic_table
+from spanscope.session import run_dir, table_path
+from spanscope.sources.topic import read_topic_table, stream_files, stream_topic_table
 from spanscope.streaming.sinks import (
     append_to_folder,
     epochs_to_folder,
@@ -28,6 +28,8 @@ from spanscope.streaming.sinks import (
     write_batch_once,
 )
 
+#: Offsets that a tail starts before the end of each partition.
+RECENT = 100
 TOPIC_FILES = "trace_messages.parquet"
 REQUEST_FILES = "request_log_lines.parquet"
 
@@ -269,9 +271,12 @@ def topic_tail_stream(
     out_dir: str | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """Only records at or after the start offsets (default: the end of every partition)."""
+    """Only records at or after the start offsets; by default, the last RECENT offsets of every partition."""
     out, ckpt = _paths(spark, "topic_tail", out_dir, checkpoint)
     s = _topic(spark, data_dir)
+    if start is None:
+        ends = read_topic_table(spark, table_path(data_dir, "trace_messages")).groupBy("partition").agg(F.max("offset").alias("end"))
+        start = {r["partition"]: r["end"] - RECENT + 1 for r in ends.collect()}
     first = F.lit(None).cast("bigint")
     for p, off in sorted((start or {}).items()):
         first = F.when(F.col("partition") == int(p), F.lit(int(off))).otherwise(first)

@@ -2,7 +2,6 @@
 
 import collections
 import datetime as dt
-import json
 import os
 import re
 
@@ -250,7 +249,3 @@ def test_local_time_and_clock(spark, case):
         assert lt[k].local_time == want
         assert ck[k] == want.strftime("%H:%M")
         assert fl[k] == hour_start(t)
-
-
-def test_json_dump_helper():
-    assert json.loads("[1]") == [1]
