@@ -73,3 +73,18 @@ def last_24_hours(spark, df: DataFrame, as_of=None) -> DataFrame:
 def lookback_flag(df: DataFrame, as_of=None, lookback_ms: int = 82_800_000) -> DataFrame:
     """Add is_recent: span ms time at or after as_of − lookback; null time gives null."""
     return df.withColumn("is_recent", span_millis("timestamp") >= F.lit(resolve_as_of(as_of) - lookback_ms))
+
+
+def health_by_hour(spans: DataFrame, entries: DataFrame) -> DataFrame:
+    """Spans, failing spans, log entries and warnings per (service, hour label), 0 where a source has nothing.
+
+    ``entries`` has at, level and service.  Both sources are counted before they meet, so only counts are shuffled.
+    """
+    failing = F.count(F.when(filters.has_tag("error"), 1))
+    calls = with_hour(spans).groupBy(filters.service_col().alias("service"), "time").agg(F.count(F.lit(1)).alias("spans"), failing.alias("error_spans"))
+    logged = with_hour(entries.withColumn("timestamp", F.unix_micros("at"))).groupBy("service", "time").agg(
+        F.count(F.lit(1)).alias("log_entries"), F.count(F.when(F.col("level") == "WARN", 1)).alias("warnings")
+    )
+    counts = ("spans", "error_spans", "log_entries", "warnings")
+    both = calls.unionByName(logged, allowMissingColumns=True).groupBy("service", "time")
+    return both.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts))

@@ -83,6 +83,42 @@ def body_kinds(requests: DataFrame) -> DataFrame:
     return kinds.select("path", "line_no", "body_kind", k.alias("k"))
 
 
+#: Request times from here on are milliseconds; smaller ones were written in seconds.
+LEAST_MILLIS = 100_000_000_000
+
+
+def clean_requests(lines: DataFrame) -> DataFrame:
+    """One row per line with repaired times and upper-case methods; ``parsed`` is false for unreadable lines.
+
+    A line equal to the one just before it in its file was logged twice and is left out, unless it is unreadable.
+    time_form says how the time was written: ms, seconds, text (wall clock in the session zone) or missing.
+    """
+    before = lines.select("path", (F.col("line_no") + 1).alias("line_no"), "value").distinct()
+    repeated = lines.join(before.withColumn("repeated", F.lit(True)), ["path", "line_no", "value"], "left")
+    checked = evaluate_once(repeated, ("path", "line_no", "value", "repeated"), parsed=json_kind(F.col("value")) == "object")
+    fields = "struct<remoteAddress:string,method:string,path:string,time:bigint>"
+    typed = evaluate_once(
+        checked.where(F.col("repeated").isNull() | ~F.coalesce("parsed", F.lit(False))),
+        ("path", "line_no", "value", "parsed"),
+        r=F.when(F.col("parsed"), F.from_json("value", fields)),
+    )
+    # Few times are texts, so only lines without a number are parsed again.
+    written = F.when(F.col("parsed") & F.col("r.time").isNull(), F.from_json("value", "struct<time:variant>")["time"])
+    typed = evaluate_once(typed, ("path", "line_no", "parsed", "r"), t=written)
+    is_text = F.coalesce(F.schema_of_variant("t") == "STRING", F.lit(False))
+    time, text = F.col("r.time"), F.when(is_text, F.try_variant_get("t", "$", "string"))
+    return typed.select(
+        "path",
+        "line_no",
+        "r.remoteAddress",
+        F.upper("r.method").alias("method"),
+        F.col("r.path").alias("request_path"),
+        F.when(time >= LEAST_MILLIS, time).when(time.isNotNull(), F.try_multiply(time, F.lit(1000))).otherwise(wallclock_to_millis(text)).alias("time_ms"),
+        F.when(time >= LEAST_MILLIS, "ms").when(time.isNotNull(), "seconds").when(is_text, "text").otherwise("missing").alias("time_form"),
+        F.coalesce("parsed", F.lit(False)).alias("parsed"),
+    )
+
+
 def wallclock_times(lines: DataFrame) -> DataFrame:
     """Lines whose JSON field time is a string: that text and its epoch ms in the session zone."""
     text = F.col("value")

@@ -58,3 +58,31 @@ def people_from_csv(files: DataFrame) -> DataFrame:
     )
 
 
+def merge_people(json_files: DataFrame, csv_files: DataFrame) -> DataFrame:
+    """One row per person named in JSON or CSV files: records, files, and the age last written.
+
+    Names are compared exactly; records without a name are left out.  The last age is that of the file modified
+    last, of equally old files that of the greater path, and within a file the one furthest down.
+    """
+    rows = people_from_json(json_files).select("path", F.col("position").cast("bigint").alias("place"), "name", "age")
+    rows = rows.unionByName(people_from_csv(csv_files).select("path", F.col("line_no").alias("place"), "name", F.col("age").cast("bigint").alias("age")))
+    times = json_files.unionByName(csv_files).select("path", "modified_at")
+    known = F.when(F.col("age").isNotNull(), F.struct("modified_at", "path", "place"))
+    return (
+        rows.where(F.col("name") != "")
+        .join(times, "path")
+        .groupBy("name")
+        .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("path").alias("files"), F.max_by("age", known).alias("age"))
+    )
+
+
+#: Date and time, level, service in brackets, message.
+LOG_ENTRY = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) (\S+) \[([^\]]*)\] "
+
+
+def log_entries(files: DataFrame) -> DataFrame:
+    """The entries of log files: at (timestamp, written in UTC), level and service; other lines are left out."""
+    found = split_lines(files).where(F.col("line").rlike(LOG_ENTRY))
+    level, service = (F.regexp_extract("line", LOG_ENTRY, i) for i in (2, 3))
+    at = F.concat(F.substring("line", 1, 23), F.lit("Z")).try_cast("timestamp")
+    return found.select(at.alias("at"), level.alias("level"), service.alias("service")).where(F.col("at").isNotNull())

@@ -10,6 +10,7 @@ from spanscope.operators import requests as rq
 from spanscope.operators.filters import service_col
 from spanscope.plans.spans import DECODED_SPANS_SQL
 from spanscope.plans.inputs import request_lines, span_table
+from spanscope.session import run_dir
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,3 +280,14 @@ def json_dynamic_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     bodies = parsed(spark, data_dir).where(body.isNotNull())
     v = evaluate_once(bodies, ("path", "line_no"), v=F.when(is_single_json_value(body), F.try_parse_json(body)))
     return v.select("path", "line_no", F.to_json("v").alias("json"), F.schema_of_variant("v").alias("json_type"))
+
+
+def request_log_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean request table: times repaired, double logging removed, unreadable lines set aside.
+
+    Writes ``out_dir/parsed=true`` (requests) and ``out_dir/parsed=false`` (unreadable lines by path and line_no).
+    """
+    out = out_dir or run_dir(spark, "requests")
+    clean = rq.clean_requests(lines(spark, data_dir))
+    clean.write.partitionBy("parsed").parquet(out)
+    return spark.read.schema(clean.schema).parquet(out).where("parsed").drop("parsed")

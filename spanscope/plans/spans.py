@@ -9,9 +9,12 @@ from spanscope.functions.time import register_hour_label
 from spanscope.operators import filters, reports
 from spanscope.operators.anomaly import flag_duration_anomalies
 from spanscope.operators.decode import conform_spans, decode_spans
+from spanscope.operators.forecast import forecast_traffic
 from spanscope.operators.lookup import keep_keys
 from spanscope.operators.quality import late_spans, tag_key_counts, time_quality
-from spanscope.plans.inputs import messages, span_table, table
+from spanscope.operators.text import log_entries
+from spanscope.plans.inputs import messages, span_table, table, text_files
+from spanscope.sources.text import files_of_format
 
 DEFAULT_SERVICE = "edge-gateway"
 
@@ -465,3 +468,18 @@ def operation_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame
     return s.groupBy(filters.service_col().alias("service"), "name", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("spans")
     )
+
+
+def service_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's traces and log files side by side per hour, to find troubled hours."""
+    entries = log_entries(files_of_format(text_files(spark, data_dir), "log"))
+    return reports.health_by_hour(span_table(spark, data_dir, ("timestamp", "tags", "localEndpoint")), entries)
+
+
+#: 2025-06-15 00:00 UTC in epoch microseconds.
+FORECAST_FROM = 1_749_945_600_000_000
+
+
+def service_traffic_forecast(spark: SparkSession, data_dir: str, cutoff_us: int = FORECAST_FROM) -> DataFrame:
+    """Each service's spans per hour for the day from ``cutoff_us``, as forecast from the days before and as counted."""
+    return forecast_traffic(span_table(spark, data_dir, ("timestamp", "localEndpoint")), cutoff_us)

@@ -121,3 +121,8 @@ def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     from spanscope.sources.text import split_lines
 
     return split_lines(_files(spark, data_dir, "log"))
+
+
+def people_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One people table from all JSON and CSV files, with each person's latest known age."""
+    return text.merge_people(_files(spark, data_dir, "json"), _files(spark, data_dir, "csv"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanscope.operators import traces
+from spanscope.operators import calltree, traces
 from spanscope.plans.inputs import decoded, span_table
 from spanscope.plans.spans import DECODED_SPANS_SQL
 from spanscope.session import run_dir, work_dir
@@ -87,3 +87,38 @@ def service_dependency_links(spark: SparkSession, data_dir: str) -> DataFrame:
     work_dir(spark)  # makes sure reliable checkpoints have a folder
     s = span_table(spark, data_dir, ("traceId", "parentId", "id", "kind", "timestamp", "tags", "localEndpoint"))
     return traces.dependency_links(s)
+
+
+def error_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where failures begin: failed spans below which nothing failed, with the failed calls above each."""
+    work_dir(spark)  # makes sure reliable checkpoints have a folder
+    return calltree.error_origins(_tree_spans(spark, data_dir))
+
+
+def trace_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trace, the chain of spans from the root that bounds its end, with the time each adds."""
+    work_dir(spark)  # makes sure reliable checkpoints have a folder
+    return calltree.critical_paths(_tree_spans(spark, data_dir))
+
+
+def service_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each route that calls take through the services, how many traces use it and where their time goes."""
+    work_dir(spark)  # makes sure reliable checkpoints have a folder
+    return calltree.path_profile(_tree_spans(spark, data_dir))
+
+
+def _tree_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return span_table(spark, data_dir, ("traceId", "parentId", "id", "kind", "name", "timestamp", "duration", "tags", "localEndpoint"))
+
+
+def repeated_query_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Database queries that run again and again below one span, a usual cause of slow requests."""
+    fields = ("traceId", "parentId", "id", "kind", "duration", "tags", "localEndpoint")
+    return traces.repeated_queries(traces.dedup_spans(decoded(spark, data_dir, fields), fields))
+
+
+def service_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the clocks of calling and called services differ, from the two halves of shared spans."""
+    work_dir(spark)  # makes sure reliable checkpoints have a folder
+    fields = ("traceId", "id", "kind", "timestamp", "duration", "localEndpoint")
+    return traces.clock_offsets(traces.dedup_spans(decoded(spark, data_dir, fields), fields))
