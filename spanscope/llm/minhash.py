@@ -9,6 +9,7 @@ tasks, which hand on only the links that join components.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -20,13 +21,13 @@ from pyspark.sql import functions as F
 
 from spanscope.llm.components import components
 from spanscope.llm.store import stored
+from spanscope.llm.words import MIX, word_hashes
 
 BAND_ROWS = 6
 #: Chance that a pair just at the threshold shares no band.
 MISS = 1e-5
 #: Documents of one bucket that a task compares at a time.
 BLOCK = 512
-MIX = 0x9E3779B97F4A7C15
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -34,14 +35,13 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
     A text with fewer words is one shingle; one without words has none.
     """
-    # bytes.lower() and bytes.split() know only A-Z and the ASCII blanks.
-    found = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
-    if len(found) < words:
-        return np.array([xxhash.xxh3_64_intdigest(b" ".join(found), seed=1)] if found else [], np.uint64)
-    total = np.zeros(len(found) - words + 1, np.uint64)
+    hashes, _ = word_hashes(text or "")
+    if 0 < len(hashes) < words:
+        # Starting from the number of words keeps short texts apart from runs in longer ones.
+        return np.array([functools.reduce(lambda total, word: (total * int(MIX) + int(word)) % (1 << 64), hashes, len(hashes))], np.uint64)
+    total = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
     for i in range(words):
-        total = total * np.uint64(MIX) + hashes[i : i + len(total)]
+        total = total * MIX + hashes[i : i + len(total)]
     return np.unique(total ^ (total >> np.uint64(31)))
 
 
@@ -91,13 +91,14 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     keys.append([])
                     continue
                 same.append(xxhash.xxh3_128_digest(found.tobytes()))
-                low, high = [], []
+                low, high = np.full(permutations, 2**32 - 1, np.uint32), np.zeros(permutations, np.uint32)
                 narrow = (found >> np.uint64(32)).astype(np.uint32)
-                for part in np.array_split(narrow, len(narrow) // 4096 + 1):
-                    values = part * factor + shift
-                    low.append(values.min(axis=1))
-                    high.append(values.max(axis=1))
-                signature = np.stack([np.min(low, axis=0), np.max(high, axis=0)], axis=1).reshape(bands, BAND_ROWS)
+                for start in range(0, len(narrow), 1024):
+                    values = narrow[start : start + 1024] * factor
+                    values += shift
+                    np.minimum(low, values.min(axis=1), out=low)
+                    np.maximum(high, values.max(axis=1), out=high)
+                signature = np.stack([low, high], axis=1).reshape(bands, BAND_ROWS)
                 keys.append([xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) - (1 << 63) for i, band in enumerate(signature)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],

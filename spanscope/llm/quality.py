@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -13,28 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanscope.llm.boosting import SAMPLE, fit_trees, labelled_sample
+from spanscope.llm.words import word_hashes
 
-#: ASCII characters by kind: 0 blank, 1 lower case, 2 upper case, 3 digit, 4 sentence mark, 5 symbol.
-_KINDS = np.array([0 if chr(i).isspace() else 1 if chr(i).islower() else 2 if chr(i).isupper() else 3 if chr(i).isdigit() else 4 if chr(i) in ".,;:?'" else 5 for i in range(128)], np.uint8)
+#: Bytes by kind: 0 blank, 1 lower case, 2 upper case, 3 digit, 4 sentence mark, 5 symbol, 6 part of a character beyond ASCII.
+_KINDS = np.array([0 if chr(i).isspace() else 1 if chr(i).islower() else 2 if chr(i).isupper() else 3 if chr(i).isdigit() else 4 if chr(i) in ".,;:?'" else 5 for i in range(128)] + [6] * 128)
 FEATURES = 18
 
 
 def statistics(text: str | None) -> list[float]:
     """Statistics of a whole text: lengths, repetition, and the shares of kinds of characters."""
     text = text or ""
-    words, lines = text.split(), text.split("\n")
-    if not words:
+    words, lengths = word_hashes(text)
+    if not len(words):
         return [0.0] * FEATURES
-    raw = np.frombuffer(text.encode(), np.uint8)
-    # Bytes of other scripts and accents count as a kind of their own.
-    kinds = np.bincount(np.where(raw < 128, _KINDS[raw & 127], 6), minlength=7) / len(raw)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    seen = Counter(words)
-    most = max(seen.values())
-    repeats = sum(map(eq, words, words[1:]))
+    lines, count = text.split("\n"), len(words)
+    # Every character of a kind counts by its bytes.
+    found = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
+    kinds = np.bincount(_KINDS, found, 7) / found.sum()
+    seen = np.unique(words, return_counts=True)[1]
+    most, repeats = seen.max(), np.count_nonzero(words[1:] == words[:-1])
     return [
-        np.log(len(words)), lengths.mean(), lengths.std(), lengths.max(), len(seen) / len(words), most / len(words), repeats / len(words), np.log1p(repeats),
-        len(words) / len(lines), len(set(lines)) / len(lines), text.count("|") / len(words), text.count("!") / len(words), *kinds[1:].tolist(),
+        np.log(count), lengths.mean(), lengths.std(), lengths.max(), len(seen) / count, most / count, repeats / count, np.log1p(repeats),
+        count / len(lines), len(set(lines)) / len(lines), found[ord("|")] / count, found[ord("!")] / count, *kinds[1:].tolist(),
     ]
 
 
