@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanscope.llm.store import stored
+
 UNKNOWN = "und"
 #: Labelled texts that each language's centroids are fitted on at most, and languages at most, the most frequent first.
 SAMPLE, LANGUAGES = 400, 200
@@ -113,8 +115,10 @@ def identify(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> Data
             rows = [(lang, np.minimum(counts, 65535).astype("<u2").tobytes()) for lang, counts in rows if counts is not None]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.binary()))], ["lang", "counts"])
 
+    # Written first, so that all tasks read the corpus at once and the driver fetches few partitions. Copies teach nothing new.
+    drawn = stored(drawn.mapInArrow(count, "lang string, counts binary").distinct(), "language-sample")
     chosen: dict[str, list[bytes]] = {}
-    for lang, counts in drawn.mapInArrow(count, "lang string, counts binary").toLocalIterator():
+    for lang, counts in drawn.toLocalIterator():
         if len(own := chosen.setdefault(lang, [])) < sample:
             own.append(bytes(counts))
     model = None
