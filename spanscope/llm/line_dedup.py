@@ -98,7 +98,8 @@ def _seen_twice(docs: DataFrame, min_chars: int, bits: int) -> np.ndarray:
     parts = docs.select("text").mapInArrow(build, "segment int, once binary, twice binary")
     merged = parts.repartition("segment").sortWithinPartitions("segment").mapInArrow(merge, "segment int, twice binary")
     filter_ = np.zeros(bits // 8, np.uint8)
-    for segment, twice in merged.toLocalIterator():
+    # One row for each segment: bits / 8 bytes in all.
+    for segment, twice in merged.collect():
         filter_[segment * SEGMENT // 8 : (segment + 1) * SEGMENT // 8] = np.frombuffer(twice, np.uint8)
     return filter_
 
