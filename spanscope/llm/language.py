@@ -103,11 +103,9 @@ def identify(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> Data
     every text is "und". Existing columns of these names are replaced.
     """
     labelled = labelled.where(F.col("lang").isNotNull()).select("text", "lang")
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    # About one and a half times the sample is drawn by hash and then cut, so no language is sorted as a whole.
-    rates = [(r["lang"], min(1.0, (1.5 * sample + 50) / r["count"])) for r in frequent]
-    rates = docs.sparkSession.createDataFrame(rates, "lang string, rate double")
-    drawn = labelled.join(F.broadcast(rates), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("rate") * (1 << 30))
+    place = F.xxhash64("text")
+    frequent = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(place).alias("texts"))
+    frequent = frequent.orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,14 +113,23 @@ def identify(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> Data
             rows = [(lang, np.minimum(counts, 65535).astype("<u2").tobytes()) for lang, counts in rows if counts is not None]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.binary()))], ["lang", "counts"])
 
-    # Written first, so that all tasks read the corpus at once and the driver fetches few partitions. Copies teach nothing new.
-    drawn = stored(drawn.mapInArrow(count, "lang string, counts binary").distinct(), "language-sample")
+    # About one and a half times the sample is drawn by hash and then cut, so no language is sorted as a whole. All copies
+    # of a text are drawn or none, so the rate follows from the number of different texts.
+    rates = {r["lang"]: min(1.0, (1.5 * sample + 50) / max(1, r["texts"])) for r in frequent}
     chosen: dict[str, list[bytes]] = {}
-    for lang, counts in drawn.toLocalIterator():
-        if len(own := chosen.setdefault(lang, [])) < sample:
-            own.append(bytes(counts))
+    while rates:
+        drawn_from = docs.sparkSession.createDataFrame(list(rates.items()), "lang string, rate double")
+        drawn = labelled.join(F.broadcast(drawn_from), "lang").where(F.pmod(place, F.lit(1 << 30)) < F.col("rate") * (1 << 30))
+        # Written first, so that all tasks read the corpus at once and the driver fetches few partitions. Copies teach nothing new.
+        drawn = stored(drawn.mapInArrow(count, "lang string, counts binary").distinct(), "language-sample")
+        chosen |= {lang: [] for lang in rates}
+        for lang, counts in drawn.toLocalIterator():
+            if len(own := chosen[lang]) < sample:
+                own.append(bytes(counts))
+        # Texts without letters, or that differ in digits only, may leave too few: more are drawn until all have been.
+        rates = {lang: min(1.0, 16 * rate) for lang, rate in rates.items() if rate < 1 and len(chosen[lang]) < sample}
     model = None
-    if chosen:
+    if any(chosen.values()):
         rows = np.frombuffer(b"".join(c for own in chosen.values() for c in own), "<u2").reshape(-1, 1 << BUCKETS_BITS)
         model = fit_centroids(rows, np.array([lang for lang, own in chosen.items() for _ in own], object))
 

@@ -58,3 +58,14 @@ def test_languages_of_odd_texts(spark):
     assert found[None] == found[""] == found[" \n "] == ("und", False)
     assert {lang for text, (lang, _) in found.items() if text and text.strip()} == {"en"}
     assert {r.lang_pred for r in identify(docs, docs.limit(0)).collect()} == {"und"}
+
+
+@pytest.mark.parametrize("copy", ["'1000'", "cast(1000 + id as string)"])
+def test_languages_with_mostly_copies_are_learned(spark, copy):
+    # Invented texts; those that differ in digits only are copies to the model.
+    copies = spark.range(8000).selectExpr(f"concat('zzz qqq ', {copy}) as text", "'b' as lang")
+    words = {"a": ["tomato", "lemon", "melon", "onion", "lentil", "almond"], "b": ["chuck", "brick", "shrug", "truck", "crush", "brush"]}
+    texts = [(f"{x} {y} {z}", lang) for lang, own in words.items() for x in own for y in own for z in own[:2]]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    found = identify(docs, docs.union(copies), sample=20)
+    assert found.where("lang_pred != lang").count() == 0
