@@ -10,18 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanscope.llm.store import stored
 
 UNKNOWN = "und"
-#: Labelled texts that each language's centroids are fitted on at most, and languages at most, the most frequent first.
-SAMPLE, LANGUAGES = 400, 200
+#: Labelled texts that each language's centroids are fitted on at most.
+SAMPLE = 400
 CENTROIDS = 3
 #: Hash buckets of the n-grams, a power of two.
 BUCKETS_BITS = 12
@@ -73,24 +74,46 @@ class Centroids:
 
     def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language, cosine, and whether the text is near enough, for rows of counts."""
-        cosines = weighted(counts, self.idf).astype(np.float32) @ self.vectors.T.astype(np.float32)
+        cosines = weighted(counts, self.idf).astype(np.float32) @ self.vectors.T
         best = cosines.argmax(axis=1)
         cosine = np.clip(cosines[np.arange(len(best)), best].astype(float), 0, 1)
         return self.languages[best], cosine, cosine >= self.least[best]
 
 
-def fit_centroids(counts: np.ndarray, languages: np.ndarray) -> Centroids:
-    """Centroids for each language that occurs, from rows of counts with their languages."""
-    idf = np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1)) + 0.1
-    vectors, found, names, least = weighted(counts, idf), [], [], []
-    for language in np.unique(languages):
-        own = vectors[languages == language]
-        centroids = cluster(own, CENTROIDS)
-        limit = np.quantile((own @ centroids.T).max(axis=1), 1 - ACCEPTED)
-        found.append(centroids)
-        names += [language] * len(centroids)
-        least += [limit] * len(centroids)
-    return Centroids(idf, np.concatenate(found), np.array(names, object), np.array(least))
+def fit_centroids(counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, float]:
+    """Centroids of one language, from rows of counts, and the cosine below which a text is rejected."""
+    vectors = weighted(counts, idf)
+    centroids = cluster(vectors, CENTROIDS)
+    return centroids, float(np.quantile((vectors @ centroids.T).max(axis=1), 1 - ACCEPTED))
+
+
+def learn(sample: DataFrame) -> Centroids | None:
+    """Centroids for every language in ``sample`` (lang, counts, place), each fitted in a task of its own; None without rows."""
+
+    def matrix(counts: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(counts), "<u2").reshape(-1, 1 << BUCKETS_BITS)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, found = 0, np.zeros(1 << BUCKETS_BITS, np.int64)
+        for batch in batches:
+            texts += len(batch)
+            found += (matrix(batch.column(0).to_pylist()) > 0).sum(axis=0)
+        yield pa.RecordBatch.from_pydict({"texts": [texts], "found": [found.tobytes()]})
+
+    texts, found = 0, np.zeros(1 << BUCKETS_BITS, np.int64)
+    for more, part in sample.select("counts").mapInArrow(spread, "texts long, found binary").toLocalIterator():
+        texts, found = texts + more, found + np.frombuffer(part, np.int64)
+    if not texts:
+        return None
+    idf = np.log((texts + 1) / (found + 1)) + 0.1
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        centroids, least = fit_centroids(matrix(rows.sort_values("place")["counts"].tolist()), idf)
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "vector": [c.astype("<f4").tobytes() for c in centroids], "least": least})
+
+    fitted = stored(sample.groupBy("lang").applyInPandas(fit, "lang string, vector binary, least double"), "language-centroids")
+    languages, vectors, least = zip(*((lang, np.frombuffer(vector, "<f4"), limit) for lang, vector, limit in fitted.toLocalIterator()), strict=True)
+    return Centroids(idf, np.array(vectors), np.array(languages, object), np.array(least))
 
 
 def identify(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
@@ -98,14 +121,12 @@ def identify(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> Data
 
     Returns ``docs`` with lang_pred (a learned language, or "und" for a null text and one without letters),
     score (cosine with the nearest centroid, 0 for "und") and accepted (false for "und" and for texts further
-    from every centroid than labelled ones are). Centroids are fitted on ``sample`` texts of each of the
-    LANGUAGES most frequent languages; rows without lang or letters teach nothing. With nothing learned,
-    every text is "und". Existing columns of these names are replaced.
+    from every centroid than labelled ones are). Centroids are fitted on up to ``sample`` texts of every
+    language; rows without lang or letters teach nothing. With nothing learned, every text is "und". Existing columns of these names are replaced.
     """
     labelled = labelled.where(F.col("lang").isNotNull()).select("text", "lang")
     place = F.xxhash64("text")
-    frequent = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(place).alias("texts"))
-    frequent = frequent.orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
+    known = labelled.groupBy("lang").agg(F.approx_count_distinct(place).alias("texts")).collect()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,23 +136,23 @@ def identify(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> Data
 
     # About one and a half times the sample is drawn by hash and then cut, so no language is sorted as a whole. All copies
     # of a text are drawn or none, so the rate follows from the number of different texts.
-    rates = {r["lang"]: min(1.0, (1.5 * sample + 50) / max(1, r["texts"])) for r in frequent}
-    chosen: dict[str, list[bytes]] = {}
+    rates = {r["lang"]: min(1.0, (1.5 * sample + 50) / max(1, r["texts"])) for r in known}
+    samples = []
     while rates:
         drawn_from = docs.sparkSession.createDataFrame(list(rates.items()), "lang string, rate double")
         drawn = labelled.join(F.broadcast(drawn_from), "lang").where(F.pmod(place, F.lit(1 << 30)) < F.col("rate") * (1 << 30))
-        # Written first, so that all tasks read the corpus at once and the driver fetches few partitions. Copies teach nothing new.
+        # Copies teach nothing new.
         drawn = stored(drawn.mapInArrow(count, "lang string, counts binary").distinct(), "language-sample")
-        chosen |= {lang: [] for lang in rates}
-        for lang, counts in drawn.toLocalIterator():
-            if len(own := chosen[lang]) < sample:
-                own.append(bytes(counts))
+        found = dict(drawn.groupBy("lang").count().toLocalIterator())
         # Texts without letters, or that differ in digits only, may leave too few: more are drawn until all have been.
-        rates = {lang: min(1.0, 16 * rate) for lang, rate in rates.items() if rate < 1 and len(chosen[lang]) < sample}
+        rates = {lang: min(1.0, 16 * rate) for lang, rate in rates.items() if rate < 1 and found.get(lang, 0) < sample}
+        again = docs.sparkSession.createDataFrame([(lang,) for lang in rates], "lang string")
+        samples.append(drawn.join(F.broadcast(again), "lang", "left_anti") if rates else drawn)
     model = None
-    if any(chosen.values()):
-        rows = np.frombuffer(b"".join(c for own in chosen.values() for c in own), "<u2").reshape(-1, 1 << BUCKETS_BITS)
-        model = fit_centroids(rows, np.array([lang for lang, own in chosen.items() for _ in own], object))
+    if samples:
+        drawn = reduce(DataFrame.union, samples).withColumn("place", F.xxhash64("counts"))
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+        model = learn(stored(drawn.withColumn("rank", rank).where(F.col("rank") <= sample).drop("rank"), "language-texts"))
 
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:

@@ -69,3 +69,10 @@ def test_languages_with_mostly_copies_are_learned(spark, copy):
     docs = spark.createDataFrame(texts, "text string, lang string")
     found = identify(docs, docs.union(copies), sample=20)
     assert found.where("lang_pred != lang").count() == 0
+
+
+def test_every_language_is_learned(spark):
+    # Invented languages, each with signs of its own.
+    texts = [("".join(chr(0x4E00 + 5 * i + j) for j in (0, 1, 2, 3, 4, 2, 0)), f"l{i}") for i in range(230)]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    assert identify(docs, docs).where("lang_pred != lang").count() == 0
