@@ -30,6 +30,8 @@ END = 0
 #: Pieces of one length are ranked in this many groups.
 RANK_GROUPS = 256
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Texts that are one token wherever they stand; the file of ranks does not list them.
+SPECIAL = {"<|endoftext|>": 50256}
 #: How the vocabulary's texts are split into words before byte pairs are merged.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same without its look-ahead, which matters only between blanks and makes matching slower.
@@ -38,11 +40,11 @@ BLANKS = re.compile(r"\s\s")
 
 
 def load_tokenizer(folder: str) -> Callable[[str], list[int]]:
-    """The byte-level tokenizer whose ranks are in ``folder``, as a function; special tokens' names are ordinary text."""
+    """The byte-level tokenizer whose ranks are in ``folder``, as a function; special tokens in a text get their own ids."""
     with open(os.path.join(folder, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    full, plain = (tiktoken.Encoding("byte-bpe", pat_str=words, mergeable_ranks=ranks, special_tokens={}) for words in (WORDS, PLAIN_WORDS))
-    return lambda text: (full if BLANKS.search(text) else plain).encode_ordinary(text)
+    full, plain = (tiktoken.Encoding("byte-bpe", pat_str=words, mergeable_ranks=ranks, special_tokens=SPECIAL) for words in (WORDS, PLAIN_WORDS))
+    return lambda text: (full if BLANKS.search(text) else plain).encode(text, allowed_special="all")
 
 
 def plan_sequences(counts: np.ndarray) -> list[tuple[list[int], int]]:
