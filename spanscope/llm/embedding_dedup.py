@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -91,30 +92,9 @@ class Cell:
         )
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
-    """Links between vectors whose cosine, in double precision, is ``least`` or more.
-
-    ``vectors`` has vec_id and embedding (an array of numbers). Returns vec_id (as long), n_links (other
-    rows linked directly), component_id (smallest vec_id that links reach, its own included) and kept
-    (vec_id is component_id), one row for each input row. Vectors that are null, empty, zero, of
-    another length than most, or hold a null or non-finite component link with nothing. Rows that repeat
-    a vec_id are linked as any other rows. Rows without vec_id count as links of others, and
-    have no component_id unless a linked row has one. Other columns are ignored.
-    """
-    if not 0 < least < 1:
-        raise ValueError("least must lie between 0 and 1")
+def _range_join(joined: DataFrame, size: int, least: float) -> DataFrame:
+    """Links and neighbour counts, as in Cell.result, of different vectors with ``size`` components: node, weight, embedding."""
     reach = math.sqrt(2 - 2 * least)
-    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    vectors = vectors.withColumn("embedding", F.when(usable, F.col("embedding")))
-    # Equal vectors are joined as one, however many there are; node numbers them.
-    distinct = vectors.where(F.col("embedding").isNotNull()).groupBy("embedding")
-    distinct = distinct.agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("weight"))
-    distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-    length = distinct.groupBy(F.size("embedding").alias("size")).agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), "size").first()
-    size = length["size"] if length else 1
-    joined = distinct.where(F.size("embedding") == size)
     total = joined.count()
 
     wanted = min(max(PIVOTS[0], math.ceil(total / RESIDENTS)), PIVOTS[1])
@@ -181,8 +161,32 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         if cell:
             yield cell.result()
 
-    found = dealt.repartition("cell").sortWithinPartitions("cell", "visits").mapInArrow(join, "a long, b long, n long")
-    found = stored(found, "vector-links")
+    return dealt.repartition("cell").sortWithinPartitions("cell", "visits").mapInArrow(join, "a long, b long, n long")
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
+    """Links between vectors whose cosine, in double precision, is ``least`` or more.
+
+    ``vectors`` has vec_id and embedding (an array of numbers). Returns vec_id (as long), n_links (other
+    rows linked directly), component_id (smallest vec_id that links reach, its own included) and kept
+    (vec_id is component_id), one row for each input row. Vectors link only with others of
+    their length; those that are null, empty, zero, or hold a null or non-finite component link with nothing. Rows that repeat
+    a vec_id are linked as any other rows. Rows without vec_id count as links of others, and
+    have no component_id unless a linked row has one. Other columns are ignored.
+    """
+    if not 0 < least < 1:
+        raise ValueError("least must lie between 0 and 1")
+    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    vectors = vectors.withColumn("embedding", F.when(usable, F.col("embedding")))
+    # Equal vectors are joined as one, however many there are; node numbers them.
+    distinct = vectors.where(F.col("embedding").isNotNull()).groupBy("embedding")
+    distinct = distinct.agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("weight"))
+    distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
+    sizes = distinct.groupBy(F.size("embedding").alias("size")).count().where("count > 1").orderBy("size").collect()
+    found = [stored(_range_join(distinct.where(F.size("embedding") == size), size, least), "vector-links") for size, _ in sizes]
+    found = reduce(DataFrame.union, found) if found else vectors.sparkSession.createDataFrame([], "a long, b long, n long")
     counts = found.where(F.col("b").isNull()).groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     known = components(found.where(F.col("b").isNotNull()).select("a", "b"))
 

@@ -98,6 +98,13 @@ def test_near_vectors(spark):
     assert found == {(i, count[i], least[i], least[i] == i) for i in range(len(vectors))}
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    vectors = [[1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [1.0, 0.0], [1.0, 0.1], [3.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
 @pytest.mark.parametrize("run", [copy_groups, drop_copies, drop_shared_lines, minhash.near_duplicates])
 def test_empty_tables(docs, run):
     assert run(docs.limit(0)).count() == 0
