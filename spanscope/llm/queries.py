@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from spanscope.llm import embedding_dedup, exact_dedup, language, line_dedup, minhash, mixing, packing, personal_data, quality, toxicity
 from spanscope.session import table_path
 
-#: Target shares of the corpus: long and short documents alike, then languages, then every source alike.
+#: Target shares of the corpus: long and short documents alike, then languages, with those not listed as one, then every source alike.
 MIXTURE = {
     "form": ("if(length(text) >= 2000, 'long', 'short')", {"long": 0.6, "short": 0.4}),
-    "language": ("lang", {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2, "unknown": 0.05}),
+    "language": (
+        "if(lang is null or lang in ('en', 'de', 'fr', 'es', 'unknown'), lang, 'other')",
+        {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2, "unknown": 0.05, "other": 0.05},
+    ),
     "source": ("source", {}),
 }
 
