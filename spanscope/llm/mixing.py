@@ -20,6 +20,8 @@ from spanscope.llm.store import stored
 SLICE_BITS = 12
 #: Sources up to this number are broadcast to the documents.
 BROADCAST_SOURCES = 100_000
+#: Share of all tokens that is used even if some weights cannot be met with it.
+LEAST_SHARE = 0.5
 Tree = Mapping[str, tuple[str, Mapping[str, float]]]
 
 
@@ -31,6 +33,26 @@ def _weight(node: str, weights: Mapping[str, float]) -> Column:
     return weight
 
 
+def largest_total(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]]) -> float:
+    """The most tokens that ``leaves``, as in budgets, can give with every listed weight met.
+
+    Levels below the last one with listed weights only share out what their parents get and do not bound it.
+    """
+    last = max((i for i, listed in enumerate(weights.values()) if listed), default=len(weights) - 1)
+    for level, listed in weights.items():
+        leaves = leaves.where(_weight(level, listed) > 0)
+    leaves = leaves.where("room > 0").withColumn("part", F.lit(1.0))
+    path: list[str] = []
+    totals = []
+    for level, listed in list(weights.items())[: last + 1]:
+        parent, path = list(path), [*path, level]
+        nodes = leaves.groupBy(*path).agg(F.sum("room").alias("r"), F.max("part").alias("above")).withColumn("w", _weight(level, listed))
+        nodes = nodes.withColumn("part", F.col("above") * F.col("w") / F.sum("w").over(Window.partitionBy(*parent)))
+        totals.append(nodes.agg(F.min(F.col("r") / F.col("part"))).first()[0] or 0.0)
+        leaves = leaves.drop("part").join(nodes.select(*path, "part"), path)
+    return min(totals, default=0.0)
+
+
 def budgets(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]], total: float) -> DataFrame:
     """``leaves`` with budget, the tokens each shall give, out of ``total``.
 
@@ -56,12 +78,13 @@ def budgets(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]], total
     return leaves
 
 
-def mix(docs: DataFrame, tree: Tree, share: float = 0.5, epochs: int = 2, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, tree: Tree, share: float | None = None, epochs: int = 2, seed: int = 0) -> DataFrame:
     """``docs`` chosen so that their tokens meet the weights of ``tree`` as nearly as the documents allow.
 
     ``tree`` gives the levels from the top: a name, the SQL expression that finds a row's node, and the weights of nodes
     among their siblings. Nodes that are not listed weigh 1, those with weight 0 give nothing, and null is the node "unknown". The budget
-    is ``share`` of all tokens, which are words between blanks. A document is used ``epochs`` times at most.
+    is ``share`` of all tokens, which are words between blanks; by default it is as large as the listed weights allow, and
+    at least LEAST_SHARE of all, so that a node with few documents does not keep the others out. A document is used ``epochs`` times at most.
 
     Returns the columns of ``docs``, tokens and epoch (from 0), one row for each use; columns of these names
     are replaced. Within a source and epoch, documents are taken in an order that ``seed`` sets, until the budget is met to within
@@ -81,7 +104,9 @@ def mix(docs: DataFrame, tree: Tree, share: float = 0.5, epochs: int = 2, seed:
     measured = stored(keyed.select(*levels, "_tokens", "_key"), "measured")
     leaves = stored(measured.groupBy(*levels).agg(F.sum("_tokens").alias("held")), "sources")
     total = leaves.agg(F.sum("held")).first()[0] or 0
-    leaves = budgets(leaves.withColumn("room", F.col("held") * epochs), weights, total * share)
+    leaves = leaves.withColumn("room", F.col("held") * epochs)
+    budget = max(total * LEAST_SHARE, largest_total(leaves, weights)) if share is None else total * share
+    leaves = budgets(leaves, weights, budget)
     # Rounded up, so that a budget that is met but for a rounding error needs no document more.
     leaves = leaves.withColumn("whole", F.when(F.col("held") > 0, F.floor((F.col("budget") + 1e-6) / F.col("held"))).otherwise(0).cast("int"))
     leaves = stored(leaves.select(*levels, "whole", F.greatest(F.col("budget") - F.col("whole") * F.col("held"), F.lit(0.0)).alias("rest")), "budgets")
