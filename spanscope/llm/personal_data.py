@@ -3,7 +3,8 @@
 Formats find e-mail addresses, IP addresses, card numbers and phone numbers. These are the seeds. The two words before a
 seed are a pattern, and what else follows the same words is a candidate: a number or address that no
 format accepts. Patterns and the texts after them form a graph. Spark scores it in turns: a pattern is as
-good as what follows it, and a candidate is as good as its best pattern. Candidates that end up good are added.
+good as what follows it, and a candidate is as good as its best pattern. Candidates that end up good are added
+wherever they stand.
 """
 
 from __future__ import annotations
@@ -105,8 +106,8 @@ def _scored_patterns(contexts: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in each document's whole text.
 
-    Returns doc_id, formats (spans in a known format) and learned (further spans, found by the words before
-    them), one row for each input row. A span is a struct of kind (its number in KINDS), start and end, in characters with
+    Returns doc_id, formats (spans in a known format) and learned (further spans, whose text
+    follows good patterns somewhere in ``docs``), one row for each input row. A span is a struct of kind (its number in KINDS), start and end, in characters with
     the end excluded; spans are ordered by kind and start. A null text counts as empty and has no spans. Rows that repeat
     a doc_id are searched one by one. Other columns are ignored.
     """
@@ -123,7 +124,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 own = []
                 for seed, spans in ((True, found), (False, find_candidates(text, found))):
                     own += [dict(kind=k, start=a, end=b, before=words_before(text, a), value=text[a:b], seed=seed) for k, a, b in spans]
-                contexts.append([c for c in own if c["before"]])
+                contexts.append([c for c in own if c["before"] or not c["seed"]])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(formats, pa.list_(span)), pa.array(contexts, pa.list_(context))], ["doc_id", "formats", "contexts"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -133,7 +134,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = stored(found, "personal-data")
 
     contexts = found.select("row", F.inline("contexts"))
-    good = _scored_patterns(contexts.select("before", "kind", "value", "seed"))
-    learned = contexts.where(~F.col("seed")).join(good, ["before", "kind"]).groupBy("row")
+    good = _scored_patterns(contexts.where(F.col("before").isNotNull()).select("before", "kind", "value", "seed"))
+    candidates = contexts.where(~F.col("seed"))
+    values = candidates.join(good, ["before", "kind"]).select("value", "kind").distinct()
+    learned = candidates.join(values, ["value", "kind"]).groupBy("row")
     learned = learned.agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("learned"))
     return found.join(learned, "row", "left").select("doc_id", "formats", F.coalesce("learned", F.array().cast(spans)).alias("learned"))
