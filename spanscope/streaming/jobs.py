@@ -28,8 +28,6 @@ from spanscope.streaming.sinks import (
     write_batch_once,
 )
 
-#: Offsets that a tail starts before the end of each partition.
-RECENT = 100
 TOPIC_FILES = "trace_messages.parquet"
 REQUEST_FILES = "request_log_lines.parquet"
 
@@ -271,12 +269,12 @@ def topic_tail_stream(
     out_dir: str | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """Only records at or after the start offsets; by default, the last RECENT offsets of every partition."""
+    """Only records at or after the start offsets; by default, the later half of every partition's offsets."""
     out, ckpt = _paths(spark, "topic_tail", out_dir, checkpoint)
     s = _topic(spark, data_dir)
     if start is None:
-        ends = read_topic_table(spark, table_path(data_dir, "trace_messages")).groupBy("partition").agg(F.max("offset").alias("end"))
-        start = {r["partition"]: r["end"] - RECENT + 1 for r in ends.collect()}
+        ends = read_topic_table(spark, table_path(data_dir, "trace_messages")).groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("end"))
+        start = {r["partition"]: (r["first"] + r["end"] + 1) // 2 for r in ends.collect()}
     first = F.lit(None).cast("bigint")
     for p, off in sorted((start or {}).items()):
         first = F.when(F.col("partition") == int(p), F.lit(int(off))).otherwise(first)
