@@ -9,42 +9,24 @@ the place of every rank in the plan.
 
 from __future__ import annotations
 
-import base64
 import os
-import re
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanscope.llm.store import stored
+from spanscope.llm.tokens import load_byte_tokenizer
 
 SEQUENCE = 2048
 #: The id that ends each document.
 END = 0
 #: Pieces of one length are ranked in this many groups.
 RANK_GROUPS = 256
-VOCABULARY = "byte_bpe_50k.tiktoken"
-#: Texts that are one token wherever they stand; the file of ranks does not list them.
-SPECIAL = {"<|endoftext|>": 50256}
-#: How the vocabulary's texts are split into words before byte pairs are merged.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: The same without its look-ahead, which matters only between blanks and makes matching slower.
-PLAIN_WORDS = WORDS.replace(r"\s+(?!\S)|", "")
-BLANKS = re.compile(r"\s\s")
-
-
-def load_tokenizer(folder: str) -> Callable[[str], list[int]]:
-    """The byte-level tokenizer whose ranks are in ``folder``, as a function; special tokens in a text get their own ids."""
-    with open(os.path.join(folder, VOCABULARY), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    full, plain = (tiktoken.Encoding("byte-bpe", pat_str=words, mergeable_ranks=ranks, special_tokens=SPECIAL) for words in (WORDS, PLAIN_WORDS))
-    return lambda text: (full if BLANKS.search(text) else plain).encode(text, allowed_special="all")
 
 
 def plan_sequences(counts: np.ndarray) -> list[tuple[list[int], int]]:
@@ -100,7 +82,7 @@ def tokenised(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE, with_id
     """Documents as token pieces of ``size`` at most: doc_id, piece, start, length, ids_crc32 and, if asked for, ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(tokenizer_dir)
+        encode = load_byte_tokenizer(tokenizer_dir)
         names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
         for batch in batches:
             rows, ids = [], []
