@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanscope.llm import embedding_dedup, exact_dedup, language, line_dedup, minhash, mixing, packing, personal_data, quality, toxicity
+from spanscope.llm import alignment, decontamination, embedding_dedup, exact_dedup, language, line_dedup, minhash, mixing, packing, personal_data, quality, toxicity
 from spanscope.session import table_path
 
 #: Target shares of the corpus: long and short documents alike, then languages, with those not listed as one, then every source alike.
@@ -97,3 +97,15 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents to train on, and in which epochs, so that the mixture's target shares are met."""
     mixed = mixing.mix(_table(spark, data_dir, "documents"), MIXTURE)
     return mixed.select("doc_id", "lang", "source", "tokens", "epoch")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many words it shares with benchmark items in passages of ten words, and the digest of these items' ids."""
+    found = decontamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how the tokens of two vocabularies correspond."""
+    return alignment.align_tokens(_table(spark, data_dir, "documents"))
