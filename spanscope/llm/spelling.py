@@ -2,9 +2,9 @@
 
 The bigrams of all words are ordered from rare to frequent, and a word's prefix is its three rarest ones. Two of them that do not
 overlap are its pivots. One error can touch only one of the two, so the other stands in both words, and it is in the prefix of the
-word whose prefix reaches further in that order. The error lies either before or after that pivot; the other part of the word is the
-same in both. So pivots are joined with prefixes on the bigram, its place, and the text on one side of it. Each pair
-found is then verified.
+word whose prefix reaches further in that order. An error before or inside the first pivot leaves all from the second one on as it is, and any other
+error leaves all up to the first one's end. So pivots are joined with prefixes on the bigram, its place, and the text on one side of it. Of the other
+side, which holds the error, one half is the same in both words, and that half is part of the join's key, too. Each pair found is then verified.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,13 +49,32 @@ def pivots(grams: list[tuple[int, int]]) -> tuple[int, int]:
     return pair
 
 
-def index_keys(word: str, frequency: Mapping[str, int]) -> tuple[list[str], list[str]]:
-    """Keys of a word's pivots and of its prefix. Each is the word up to the end of a bigram, or from its beginning on."""
+def _side_keys(side: str, same: str, rest: str) -> Iterator[int]:
+    """Keys that a word has in common with every other that has ``same`` and, on the other side of it, ``rest`` with one error.
+
+    Of two rests, the shorter one has ``size`` characters. An error in its first half leaves the second as it is, and the other way round.
+    """
+    for size in (len(rest), len(rest) - 1):
+        if size >= 0:
+            for half in (f"<{rest[: size // 2]}", f">{rest[len(rest) - size + size // 2 :]}"):
+                yield xxhash.xxh3_64_intdigest(f"{side}{size}:{same}{half}") - (1 << 63)
+
+
+def index_keys(word: str, frequency: Mapping[str, int]) -> tuple[list[int], list[int]]:
+    """Keys of a word's pivots and of its prefix: hashes of the text up to a bigram's end, or from its beginning on, and of half the rest."""
     grams = sorted((frequency.get(word[i : i + 2], 0), word[i : i + 2], i) for i in range(len(word) - 1))
     last = grams[2][:2]
     # A bigram that stands in a word several times is in its prefix as a whole.
     prefix = sorted((i, n) for n, gram, i in grams if (n, gram) <= last)
-    return tuple([key for i in places for key in (f"<{word[: i + 2]}", f">{word[i:]}")] for places in (pivots(prefix), [i for i, _ in prefix]))
+
+    def start(i: int) -> Iterator[int]:
+        return _side_keys("start", word[: i + 2], word[i + 2 :])
+
+    def end(i: int) -> Iterator[int]:
+        return _side_keys("end", word[i:], word[:i])
+
+    first, second = pivots(prefix)
+    return [*start(first), *end(second)], [key for i, _ in prefix for key in (*start(i), *end(i))]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -65,10 +85,10 @@ def near_words(words: DataFrame) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [index_keys(word, frequency.value) for word in batch.column("word").to_pylist()]
-            lists = [pa.array(some, pa.list_(pa.string())) for some in zip(*keys, strict=True)] if keys else [pa.nulls(0, pa.list_(pa.string()))] * 2
+            lists = [pa.array(some, pa.list_(pa.int64())) for some in zip(*keys, strict=True)] if keys else [pa.nulls(0, pa.list_(pa.int64()))] * 2
             yield pa.RecordBatch.from_arrays([batch.column("word"), *lists], ["word", "pivots", "prefix"])
 
-    indexed = stored(words.select("word").mapInArrow(index, "word string, pivots array<string>, prefix array<string>"), "word-index")
+    indexed = stored(words.select("word").mapInArrow(index, "word string, pivots array<long>, prefix array<long>"), "word-index")
     own = indexed.select(F.col("word").alias("a"), F.length("word").alias("size"), F.explode("pivots").alias("key"))
     other = indexed.select(F.col("word").alias("b"), F.explode("prefix").alias("key"))
     near = (F.abs(F.col("size") - F.length("b")) <= 1) & (F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1)
