@@ -9,7 +9,6 @@ How often two ids meet is then counted over the whole corpus.
 from __future__ import annotations
 
 import hashlib
-import operator
 import os
 from collections.abc import Iterator
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanscope.llm.store import stored
-from spanscope.llm.tokens import PieceTokenizer, byte_ranks, load_byte_tokenizer
+from spanscope.llm.tokens import byte_ranks, load_byte_tokenizer, load_piece_tokenizer
 
 #: A pair with more than this share of all rows of pairs is looked up by broadcast, so there are at most 1 / share of them.
 FREQUENT_SHARE = 4e-6
@@ -70,63 +69,67 @@ def align(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int],
         cuts_b.append(j)
 
 
-def links(cuts_a: list[int], cuts_b: list[int], left: list[int], right: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """All linked positions, that is, pairs of tokens that share a byte, from what align returns."""
-    starts_a, starts_b, lengths = np.array(cuts_a[::2]), np.array(cuts_b[::2]), np.array(cuts_a[1::2]) - np.array(cuts_a[::2])
-    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return (np.concatenate([np.repeat(starts_a, lengths) + within, np.array(left, np.int64)]),
-            np.concatenate([np.repeat(starts_b, lengths) + within, np.array(right, np.int64)]))
+def matches(cuts_a: list[int], cuts_b: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of all tokens in one-to-one stretches, from the cuts that align returns, and the number of the group that each pair is."""
+    starts = np.array(cuts_a[::2])
+    lengths = np.array(cuts_a[1::2]) - starts
+    before = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum())
+    left = place + np.repeat(starts - before, lengths)
+    return left, left + np.repeat(np.array(cuts_b[::2]) - starts, lengths), place + np.repeat(np.arange(len(lengths)), lengths)
 
 
-def groups_text(a: list[str], b: list[str], cuts_a: list[int], cuts_b: list[int]) -> str:
-    """Groups of tokens as text: those of ``a``, then those of ``b``, such as ``1,2|7;3|8,9``. Tokens of ``a`` come with the bar after them."""
-    parts: list[str] = []
-    for n in range(0, len(cuts_a), 2):
-        i, k, *m = cuts_a[n : n + 3]
-        j, l, *o = cuts_b[n : n + 3]
-        parts += map(operator.add, a[i:k], b[j:l])
-        if m:
-            parts.append(",".join(a[k : m[0]]).replace("|,", ",") + ",".join(b[l : o[0]]))
-    return ";".join(parts)
+def groups_text(a: np.ndarray, b: np.ndarray, cuts_a: list[int], cuts_b: list[int]) -> str:
+    """Groups of tokens as text: the ids of ``a``, then those of ``b``, such as ``1,2|7;3|8,9``. Ids are given as text in object arrays."""
+    left, right, place = matches(cuts_a, cuts_b)
+    groups = np.empty(len(place) + len(cuts_a) // 2 - 1, object)
+    groups[place] = a[left] + "|" + b[right]
+    larger = np.ones(len(groups), bool)
+    larger[place] = False
+    bounds = zip(cuts_a[1:-1:2], cuts_a[2::2], cuts_b[1:-1:2], cuts_b[2::2], strict=True)
+    a, b = a.tolist(), b.tolist()
+    groups[larger] = [f"{','.join(a[i:k])}|{','.join(b[j:m])}" for i, k, j, m in bounds]
+    return ";".join(groups.tolist())
 
 
 def _links(docs: DataFrame, folder: str) -> tuple[DataFrame, int]:
     """For each document its counts, the digest of its groups and its distinct pairs of linked ids, with the factor that joins two ids."""
-    factor = len(PieceTokenizer(folder).piece_bytes())
+    factor = len(load_piece_tokenizer(folder)[1])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, pieces = load_byte_tokenizer(folder, special=False), PieceTokenizer(folder)
-        tokens_b = pieces.piece_bytes()
+        encode_a, (encode_b, pieces) = load_byte_tokenizer(folder, special=False), load_piece_tokenizer(folder)
         ranks = byte_ranks(folder)
-        length_a, length_b = np.zeros(max(ranks.values()) + 1, np.int64), np.array([len(t) for t in tokens_b])
+        length_a, length_b = np.zeros(max(ranks.values()) + 1, np.int64), np.array(list(map(len, pieces)))
         for token, rank in ranks.items():
             length_a[rank] = len(token)
-        names_a, names_b = [f"{i}|" for i in range(len(length_a))], list(map(str, range(factor)))
+        names = np.array(list(map(str, range(max(len(length_a), factor)))), object)
         ids, rows, digests, pairs, times, held = [], [], [], [], [], 0
 
         def done() -> pa.RecordBatch:
             counts = [pa.array(c) for c in np.array(rows, np.int64).reshape(-1, 4).T]
             lists = [pa.array(some, pa.list_(pa.int32())) for some in (pairs, times)]
-            return pa.RecordBatch.from_arrays([pa.concat_arrays(ids), *counts, pa.array(digests, pa.string()), *lists], names)
+            return pa.RecordBatch.from_arrays([pa.concat_arrays(ids), *counts, pa.array(digests, pa.string()), *lists], columns)
 
         for batch in batches:
             first = 0
             for row, text in enumerate(batch.column("text")):
-                text = text.as_py() or ""
-                a, b = encode(f" {text}") if text else [], pieces.encode(text) if text else []
+                text = text.as_py()
+                b = encode_b(text) if text else []
                 # Pieces can stand for another text than the one given, for instance if it holds their sign for a blank.
-                if b"".join([tokens_b[i] for i in b]) != (f" {text}".encode() if text else b""):
-                    a = b = []
-                ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
-                found = align(np.cumsum(length_a[ids_a]).tolist(), np.cumsum(length_b[ids_b]).tolist())
-                at_a, at_b = links(*found)
-                cuts = found[0]
-                # A stretch has a group for each token, and every second cut but the last begins one group.
-                rows.append((len(a), len(b), sum(cuts[1::2]) - sum(cuts[::2]) + len(cuts) // 2 - 1, len(at_a)))
-                text = groups_text([names_a[i] for i in a], [names_b[i] for i in b], *found[:2])
-                digests.append(hashlib.sha256(text.encode()).hexdigest() if a else "")
-                pair, often = np.unique(ids_a[at_a] * factor + ids_b[at_b], return_counts=True)
-                pairs.append(pair.astype(np.int32))
+                if not text or b"".join([pieces[i] for i in b]) != f" {text}".encode():
+                    rows.append((0, 0, 0, 0))
+                    digests.append("")
+                    pairs.append(nothing)
+                    times.append(nothing)
+                    continue
+                a, b = np.array(encode_a(f" {text}")), np.array(b)
+                cuts_a, cuts_b, left, right = align(np.cumsum(length_a[a]).tolist(), np.cumsum(length_b[b]).tolist())
+                single_a, single_b, _ = matches(cuts_a, cuts_b)
+                found = np.concatenate([a[single_a] * factor + b[single_b], a[left] * factor + b[right]])
+                rows.append((len(a), len(b), len(single_a) + len(cuts_a) // 2 - 1, len(found)))
+                digests.append(hashlib.sha256(groups_text(names[a], names[b], cuts_a, cuts_b).encode()).hexdigest())
+                pair, often = np.unique(found.astype(np.int32), return_counts=True)
+                pairs.append(pair)
                 times.append(often.astype(np.int32))
                 held += len(pair)
                 if held >= FLUSH:
@@ -137,7 +140,7 @@ def _links(docs: DataFrame, folder: str) -> tuple[DataFrame, int]:
         if ids:
             yield done()
 
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]
+    columns, nothing = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"], np.zeros(0, np.int32)
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<int>, times array<int>"
     return docs.select("doc_id", "text").mapInArrow(link, schema), factor

@@ -11,10 +11,6 @@ import sentencepiece
 import tiktoken
 
 VOCABULARY, PIECES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
-#: What stands for a blank in pieces. In a text it is taken for one, too.
-SIGN = chr(0x2581)
-#: Words whose pieces a process keeps at most.
-KEPT_WORDS = 300_000
 #: A text that is one token wherever it stands; the file of ranks does not list it.
 END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 #: How texts are split into words before byte pairs are merged. The vocabulary's own pattern leaves the last blank of a run to
@@ -24,9 +20,6 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 _BLANK = "[\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))) + "]"
 _LAST_BLANK = re.compile(f"(?<={_BLANK})(?={_BLANK}(?!{_BLANK})(?s:.))")
 
-#: A word with the spaces before it, or the spaces at the end.
-_SPACED = re.compile(" +[^ ]*")
-
 
 def byte_ranks(folder: str) -> dict[bytes, int]:
     """The ids of the byte-level vocabulary by their bytes."""
@@ -54,30 +47,8 @@ def load_byte_tokenizer(folder: str, special: bool = True) -> Callable[[str], li
     return encode
 
 
-class PieceTokenizer:
-    """The piece tokenizer in ``folder``. It keeps the pieces of words that it has met, as no piece reaches past a word's end."""
-
-    def __init__(self, folder: str):
-        self.model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECES))
-        self.blank = [self.model.piece_to_id(SIGN)]
-        self.kept: dict[str, list[int]] = {}
-
-    def piece_bytes(self) -> list[bytes]:
-        """What each id stands for: a piece with its blanks, or one byte."""
-        pieces = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
-        return [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SIGN, " ").encode() for i, p in enumerate(pieces)]
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text. The tokenizer puts a blank before it."""
-        if SIGN in text:
-            return self.model.encode(text)
-        ids: list[int] = []
-        for word in _SPACED.findall(f" {text}"):
-            known = self.kept.get(word)
-            if known is None:
-                known = self.model.encode(word[1:]) if len(word) > 1 else self.blank
-                if len(self.kept) >= KEPT_WORDS:
-                    self.kept.clear()
-                self.kept[word] = known
-            ids += known
-        return ids
+def load_piece_tokenizer(folder: str) -> tuple[Callable[[str], list[int]], list[bytes]]:
+    """The piece tokenizer in ``folder``, which puts a blank before a text, and what each id stands for."""
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECES))
+    pieces = map(model.id_to_piece, range(model.get_piece_size()))
+    return model.encode, [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(chr(0x2581), " ").encode() for i, p in enumerate(pieces)]

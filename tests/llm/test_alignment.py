@@ -5,20 +5,20 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from spanscope.llm import alignment, tokens
+from spanscope.llm import alignment
 from tests.llm.corpus import SCHEMA, rows
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
 BYTES.encode_special_tokens = True
 PIECES = sentencepiece.SentencePieceProcessor(model_file=os.path.join(FOLDER, "piece_bpe_32k.model"))
-KEPT = tokens.PieceTokenizer(FOLDER)
 BLANK = chr(0x2581)
 
 
@@ -32,20 +32,15 @@ def plain_links(a, b):
 @given(st.sets(st.integers(1, 60)), st.sets(st.integers(1, 60)))
 def test_alignment_equals_overlapping_ranges(a, b):
     a, b = sorted(a | {61}), sorted(b | {61})
-    found = alignment.align(a, b)
+    cuts_a, cuts_b, left, right = alignment.align(a, b)
     want, ends = plain_links(a, b)
-    assert sorted(zip(*(x.tolist() for x in alignment.links(*found)), strict=True)) == want
-    text = alignment.groups_text([f"{x}|" for x in a], [str(x) for x in b], *found[:2])
+    single_a, single_b, _ = alignment.matches(cuts_a, cuts_b)
+    assert sorted([*zip(single_a.tolist(), single_b.tolist(), strict=True), *zip(left, right, strict=True)]) == want
+    text = alignment.groups_text(np.array(list(map(str, a)), object), np.array(list(map(str, b)), object), cuts_a, cuts_b)
     groups = [[[x for x in some if first < x <= end] for some in (a, b)] for first, end in zip([0, *ends], ends, strict=False)]
     assert text == ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
 
 
-@given(st.text("ab <|s>\n.é" + BLANK, max_size=40))
-def test_kept_words_have_the_same_pieces(text):
-    if text:
-        assert KEPT.encode(text) == PIECES.encode(text)
-
-
 def _plain(texts):
     """The rows that align_tokens returns, without doc_id, from the libraries' tokens and plain loops."""
     decoded = {c: b for b, c in zip(range(256), _byte_letters(), strict=True)}
