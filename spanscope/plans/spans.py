@@ -12,8 +12,10 @@ from spanscope.operators.decode import conform_spans, decode_spans
 from spanscope.operators.forecast import forecast_traffic
 from spanscope.operators.lookup import keep_keys
 from spanscope.operators.quality import late_spans, tag_key_counts, time_quality
+from spanscope.operators.refresh import OperationReport
 from spanscope.operators.text import log_entries
 from spanscope.plans.inputs import messages, span_table, table, text_files
+from spanscope.session import run_dir
 from spanscope.sources.text import files_of_format
 
 DEFAULT_SERVICE = "edge-gateway"
@@ -483,3 +485,13 @@ FORECAST_FROM = 1_749_945_600_000_000
 def service_traffic_forecast(spark: SparkSession, data_dir: str, cutoff_us: int = FORECAST_FROM) -> DataFrame:
     """Each service's spans per hour for the day from ``cutoff_us``, as forecast from the days before and as counted."""
     return forecast_traffic(span_table(spark, data_dir, ("timestamp", "localEndpoint")), cutoff_us)
+
+
+def operation_report_refresh(spark: SparkSession, data_dir: str, folder: str | None = None, runs: int = 3) -> DataFrame:
+    """The hourly report of every operation, built from the topic in several runs as it would grow between them."""
+    report, records = OperationReport(spark, folder or run_dir(spark, "operation_report")), messages(spark, data_dir)
+    ends = records.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    records = records.join(F.broadcast(ends), "partition")
+    for run in range(1, runs + 1):
+        report.refresh(records.where((F.col("offset") - F.col("first")) * runs <= (F.col("last") - F.col("first")) * run))
+    return report.rows()

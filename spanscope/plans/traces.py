@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spanscope.operators import calltree, traces
-from spanscope.plans.inputs import decoded, span_table
+from spanscope.operators.archive import SpanArchive
+from spanscope.plans.inputs import decoded, messages, span_table
 from spanscope.plans.spans import DECODED_SPANS_SQL
 from spanscope.session import run_dir, work_dir
 
@@ -122,3 +124,11 @@ def service_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     work_dir(spark)  # makes sure reliable checkpoints have a folder
     fields = ("traceId", "id", "kind", "timestamp", "duration", "localEndpoint")
     return traces.clock_offsets(traces.dedup_spans(decoded(spark, data_dir, fields), fields))
+
+
+def span_archive_daily(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the topic into a span archive, one arrival day after another: spans and late spans of each day."""
+    archive, records = SpanArchive(spark, folder or run_dir(spark, "span_archive")), messages(spark, data_dir)
+    for day in sorted(row[0] for row in records.select(F.to_date("timestamp")).distinct().collect()):
+        archive.load(records, [day])
+    return archive.by_day()
