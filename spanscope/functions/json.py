@@ -9,8 +9,8 @@ complete value that the scan left right before the appended ``,0]``.  Trailing
 text, a second value or a stray closing bracket (``null]``) all change the count
 or make the scan fail.  ``[`` text ``]`` must hold one element as well, or several values
 before a closing bracket (``1,2]``) would pass.  The scan also takes single quotes and raw
-control characters; only texts that hold such characters go through a strict parser,
-which refuses objects that repeat a key, too.
+control characters; texts that hold such characters are tested without their double-quoted
+strings, which must leave none behind.
 """
 
 from pyspark.sql import Column
@@ -34,6 +34,9 @@ def is_blank(text: Column) -> Column:
 
 #: Characters that the token scan may have let pass outside the JSON standard.
 LENIENT = r"['\x00-\x1f]"
+ESCAPE, STRING = r"\\[^\x00-\x1f]", r'"[^"\x00-\x1f]*+"'
+#: What proper JSON doesn't have outside its strings. A string with a line feed inside leaves its first quote.
+OUTSIDE = r"""["'\x00-\x08\x0b\x0c\x0e-\x1f]"""
 
 
 def is_single_json_value(text: Column) -> Column:
@@ -42,7 +45,8 @@ def is_single_json_value(text: Column) -> Column:
     def length(end: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
 
-    strict = ~text.rlike(LENIENT) | F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    rest = F.regexp_replace(F.regexp_replace(text, ESCAPE, ""), STRING, "")
+    strict = ~text.rlike(LENIENT) | ~rest.rlike(OUTSIDE)
     return F.coalesce((length(",0]") == 2) & (length("]") == 1) & strict, F.lit(False))
 
 

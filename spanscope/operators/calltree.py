@@ -124,7 +124,8 @@ def _rooted(folded: DataFrame) -> DataFrame:
 
 
 def _length(start: Column, end: Column) -> Column:
-    return F.greatest(end - start, F.lit(0))
+    # The difference is taken only inside an interval, so that wrong times far apart do not overflow.
+    return F.when(end > start, end - start).otherwise(0)
 
 
 def critical_paths(spans: DataFrame, cut_lineage=_checkpoint) -> DataFrame:

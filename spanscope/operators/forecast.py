@@ -20,7 +20,8 @@ def forecast_traffic(spans: DataFrame, cutoff_us: int, neighbours: float = NEIGH
     predicted is the service's mean for that hour of the day over the DAYS days before, blended with the hours
     next to it.  Only spans before the cutoff take part in it.  Services without any of those are left out.
     """
-    since = F.col("timestamp") - F.lit(cutoff_us)
+    # Wrong times can be too far away to subtract.
+    since = F.when(F.col("timestamp").between(cutoff_us - 24 * DAYS * HOUR_US, cutoff_us + 24 * HOUR_US), F.col("timestamp") - F.lit(cutoff_us))
     hours = (
         spans.select(service_col().alias("service"), ((since - F.pmod(since, F.lit(HOUR_US))) / HOUR_US).cast("bigint").alias("hour"))
         .where(F.col("service").isNotNull() & F.col("hour").between(-24 * DAYS, 23))
