@@ -47,6 +47,11 @@ def cells_in_range(unit: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[
     return home, past <= 2 * between * reach + 1e-9
 
 
+def _places(counts: np.ndarray) -> np.ndarray:
+    """0 to n - 1 for each n of ``counts``, one after another."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 class Cell:
     """Residents of a cell, which count their neighbours among visitors and gather links that keep them connected."""
 
@@ -103,14 +108,17 @@ def _range_join(joined: DataFrame, size: int, least: float) -> DataFrame:
 
     def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            home, _ = cells_in_range(_unit(_matrix(batch.column(0), size)), pivots, reach)
-            yield pa.RecordBatch.from_pydict({"cell": pa.array(home, pa.int32())})
-
-    residents = joined.select("embedding").mapInArrow(homes, "cell int").groupBy("cell").count().collect()
-    blocks = np.ones(len(pivots), np.int64)
-    for cell, count in residents:
-        blocks[cell] = math.ceil(count / RESIDENTS)
-    turns = max(1, math.ceil(total / VISITORS))
+            home, there = cells_in_range(_unit(_matrix(batch.column(0), size)), pivots, reach)
+            counts = [np.bincount(home, minlength=len(pivots)), there.sum(axis=0)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pivots)), pa.int32()), *map(pa.array, counts)], ["cell", "residents", "visitors"])
+
+    met = joined.select("embedding").mapInArrow(homes, "cell int, residents long, visitors long").groupBy("cell").agg(F.sum("residents"), F.sum("visitors")).collect()
+    blocks, turns = np.ones((2, len(pivots)), np.int64)
+    for cell, residents, visitors in met:
+        blocks[cell] = max(1, math.ceil(residents / RESIDENTS))
+        turns[cell] = max(1, math.ceil(visitors / VISITORS))
+    # Groups are numbered by cell, then by block, then by turn.
+    groups = np.cumsum(blocks * turns) - blocks * turns
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Residents go to every turn of their block, visitors to one turn of every block."""
@@ -118,16 +126,17 @@ def _range_join(joined: DataFrame, size: int, least: float) -> DataFrame:
             home, there = cells_in_range(_unit(_matrix(batch.column("embedding"), size)), pivots, reach)
             spread = batch.column("spread").to_numpy()
             at, cell = np.nonzero(there)
-            rows = [(np.repeat(np.arange(len(home)), turns), np.repeat(home, turns), np.repeat(spread % blocks[home], turns))]
-            rows.append((np.repeat(at, blocks[cell]), np.repeat(cell, blocks[cell]), np.concatenate([np.arange(blocks[c]) for c in cell] or [at])))
-            for visits, (row, cells, block) in enumerate(rows):
-                turn = spread[row] // RESIDENTS % turns if visits else np.tile(np.arange(turns), len(home))
+            row = np.repeat(np.arange(len(home)), turns[home])
+            own = groups[home[row]] + spread[row] % blocks[home[row]] * turns[home[row]] + _places(turns[home])
+            visit, block = np.repeat(np.arange(len(at)), blocks[cell]), _places(blocks[cell])
+            at, cell = at[visit], cell[visit]
+            met = groups[cell] + block * turns[cell] + spread[at] // RESIDENTS % turns[cell]
+            for visits, (row, group) in enumerate(((row, own), (at, met))):
                 for part in range(0, len(row), 10_000):
                     some = slice(part, part + 10_000)
-                    group = (cells[some] * int(blocks.max()) + block[some]) * turns + turn[some]
                     taken = batch.select(["node", "weight", "embedding"]).take(pa.array(row[some]))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(group, pa.int64()), pa.array(np.full(len(group), visits, np.int32)), *taken.columns],
+                        [pa.array(group[some], pa.int64()), pa.array(np.full(len(taken), visits, np.int32)), *taken.columns],
                         ["cell", "visits", "node", "weight", "embedding"],
                     )
 

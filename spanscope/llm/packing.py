@@ -116,6 +116,10 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = SEQUENCE
     pieces = tokenised(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], size, with_ids)
     pieces = pieces.withColumn("row", F.monotonically_increasing_id()).withColumn("part", F.pmod(F.xxhash64("row"), F.lit(RANK_GROUPS)))
     pieces = stored(pieces, "pieces")
+    # A piece that fills a sequence has one of its own, with a negative number; only the others are ranked and placed.
+    names = [c for c in pieces.columns if c not in ("row", "part")]
+    full = pieces.where(F.col("length") == size).select(*names, (-F.col("row") - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    pieces = pieces.where(F.col("length") < size)
     groups = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     counts = np.zeros(size + 1, np.int64)
     for length, n in groups.groupBy("length").agg(F.sum("n")).collect():
@@ -128,7 +132,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = SEQUENCE
     rank = F.row_number().over(Window.partitionBy("length", "part").orderBy("row")) - 1
     # There are no more than size * RANK_GROUPS groups.
     ranked = pieces.withColumn("rank", rank).join(F.broadcast(groups), ["length", "part"])
-    ranked = ranked.select(*(c for c in pieces.columns if c not in ("row", "part")), (F.col("rank") + F.col("before")).alias("rank"))
+    ranked = ranked.select(*names, (F.col("rank") + F.col("before")).alias("rank"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,4 +145,4 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = SEQUENCE
             )
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ranked.schema if f.name != "rank")
-    return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long").union(full)

@@ -2,13 +2,15 @@
 
 Formats find e-mail addresses, IP addresses, card numbers and phone numbers. These are the seeds. The two words before a
 seed are a pattern, and what else follows the same words is a candidate: a number or address that no
-format accepts. Patterns and the texts after them form a graph. Spark scores it in turns: a pattern is as
-good as what follows it, and a candidate is as good as its best pattern. Candidates that end up good are added
-wherever they stand.
+format accepts. Patterns and the texts after them form a graph, which Spark scores in turns: a pattern is as
+good as what follows it, and a candidate is as good as its best pattern. A candidate that is good enough counts for the other patterns
+that it follows, so they can become good without any seed and lead to further ones. All good candidates are added wherever they stand.
 """
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from spanscope.llm.store import stored
 
 KINDS = ("email", "ip", "card", "phone")
-#: Different seeds a pattern must have led to, the score it needs, and how often scores are passed on.
-SUPPORT, LEAST_SCORE, TURNS = 5, 0.7, 3
+#: How many different known values a pattern must have before them, the score it needs, and how often scores are passed on.
+SUPPORT, LEAST_SCORE, TURNS = 5, 0.7, 4
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -29,7 +31,9 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBER = re.compile(r"(?<![0-9A-Za-z])[0-9](?:[ ().-]{0,2}[0-9])++(?![0-9A-Za-z])")
+# Taken whole, and only then tested for what follows, so that a long row of numbers is read once.
+_NUMBER = re.compile(r"(?<![0-9A-Za-z])[0-9](?:[ ().-]{0,2}[0-9])++([A-Za-z]?)")
+_WORD = re.compile(r"\S+")
 _ADDRESS = re.compile(r"@[^\s@]+")
 _EDGES = ".,;:!?\"'()[]{}<>="
 
@@ -76,31 +80,42 @@ def find_candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[
     found = [(0, *span) for span in _with_local_part(text, _ADDRESS)] if "@" in text else []
     for m in _NUMBER.finditer(text) if _DIGIT.search(text) else ():
         digits, dots = sum(map(str.isdigit, m[0])), m[0].count(".")
-        if digits >= 7:
+        if digits >= 7 and not m[1]:
             found.append((1 if dots >= 3 and digits <= 12 else 2 if digits >= 13 else 3, *m.span()))
-    return [(k, a, b) for k, a, b in found if b - a < 100 and not any(a < end and start < b for _, start, end in taken)]
-
-
-def words_before(text: str, start: int) -> str | None:
-    """The two words before a position, in lower case; None if there are fewer nearby."""
-    words = [word.strip(_EDGES).lower() for word in text[max(0, start - 60) : start].split()[-2:]]
-    return " ".join(words) if len(words) == 2 and all(words) else None
+    # With the furthest end so far at each start, one look tells whether anything reaches into a span.
+    starts = sorted((start, end) for _, start, end in taken)
+    ends = list(itertools.accumulate((end for _, end in starts), max))
+    return [(k, a, b) for k, a, b in found if not (i := bisect.bisect_left(starts, (b,))) or ends[i - 1] <= a]
+
+
+def patterns_before(text: str, starts: list[int]) -> list[str | None]:
+    """For each position the two words before it, in lower case; None if there are fewer, or one of them is but punctuation."""
+    words = [m.span() for m in _WORD.finditer(text)] if starts else []
+    found: list[str | None] = []
+    for start in starts:
+        last = bisect.bisect_left(words, (start,))
+        pair = [text[a : min(b, start)].strip(_EDGES).lower() for a, b in words[max(0, last - 2) : last]]
+        found.append(" ".join(pair) if len(pair) == 2 and all(pair) else None)
+    return found
 
 
-def _scored_patterns(contexts: DataFrame) -> DataFrame:
+def _good_patterns(contexts: DataFrame) -> DataFrame:
     """Patterns (before, kind) that are good enough; ``contexts`` has before, kind, value and seed, one row for each span."""
     # Copies of a text add nothing: each value counts once for a pattern.
     edges = contexts.groupBy("before", "kind", "value").agg(F.max("seed").alias("seed"))
     total = edges.groupBy("before").agg(F.count_distinct("value").alias("total"))
-    seeds = edges.where("seed").groupBy("before", "kind").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= SUPPORT)
-    edges = stored(edges.join(seeds, ["before", "kind"]).join(total, "before"), "patterns")
-    values = edges.withColumn("worth", F.col("seed").cast("double"))
-    for _ in range(TURNS):
-        patterns = values.groupBy("before", "kind").agg((F.sum("worth") / (F.max("total") + 1)).alias("score"))
-        best = edges.join(patterns, ["before", "kind"]).groupBy("value", "kind").agg(F.max("score").alias("best"))
-        values = stored(edges.join(best, ["value", "kind"]).withColumn("worth", F.when(F.col("seed"), 1.0).otherwise(F.col("best"))), "pattern-scores")
-    patterns = values.groupBy("before", "kind").agg((F.sum("worth") / (F.max("total") + 1)).alias("score"))
-    return patterns.where(F.col("score") >= LEAST_SCORE).select("before", "kind")
+    enough = edges.groupBy("before", "kind").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= SUPPORT).drop("n")
+    edges = stored(edges.join(enough, ["before", "kind"]).join(total, "before"), "patterns")
+    known = edges.withColumn("worth", F.col("seed").cast("double"))
+    score = F.sum("worth") / (F.max("total") + 1)
+    for turn in range(TURNS):
+        patterns = known.groupBy("before", "kind").agg(score.alias("score"), F.count_if(F.col("worth") >= LEAST_SCORE).alias("known"))
+        patterns = patterns.where((F.col("score") >= LEAST_SCORE) & (F.col("known") >= SUPPORT)).drop("known")
+        if turn < TURNS - 1:
+            best = edges.join(patterns, ["before", "kind"]).groupBy("value", "kind").agg(F.max("score").alias("best"))
+            worth = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))
+            known = stored(edges.join(best, ["value", "kind"], "left").withColumn("worth", worth).drop("best"), "pattern-scores")
+    return patterns.select("before", "kind")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -123,7 +138,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 formats.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in found])
                 own = []
                 for seed, spans in ((True, found), (False, find_candidates(text, found))):
-                    own += [dict(kind=k, start=a, end=b, before=words_before(text, a), value=text[a:b], seed=seed) for k, a, b in spans]
+                    before = patterns_before(text, [a for _, a, _ in spans])
+                    own += [dict(kind=k, start=a, end=b, before=p, value=text[a:b], seed=seed) for (k, a, b), p in zip(spans, before, strict=True)]
                 contexts.append([c for c in own if c["before"] or not c["seed"]])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(formats, pa.list_(span)), pa.array(contexts, pa.list_(context))], ["doc_id", "formats", "contexts"])
 
@@ -134,7 +150,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = stored(found, "personal-data")
 
     contexts = found.select("row", F.inline("contexts"))
-    good = _scored_patterns(contexts.where(F.col("before").isNotNull()).select("before", "kind", "value", "seed"))
+    good = _good_patterns(contexts.where(F.col("before").isNotNull()).select("before", "kind", "value", "seed"))
     candidates = contexts.where(~F.col("seed"))
     values = candidates.join(good, ["before", "kind"]).select("value", "kind").distinct()
     learned = candidates.join(values, ["value", "kind"]).groupBy("row")

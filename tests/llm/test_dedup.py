@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spanscope.llm import minhash
+from spanscope.llm import embedding_dedup, minhash
 from spanscope.llm.components import components
 from spanscope.llm.embedding_dedup import near_vectors
 from spanscope.llm.exact_dedup import copy_groups, drop_copies
@@ -112,3 +112,16 @@ def test_empty_tables(docs, run):
 
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_near_vectors_in_many_blocks_and_turns(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "RESIDENTS", 7)
+    monkeypatch.setattr(embedding_dedup, "VISITORS", 11)
+    monkeypatch.setattr(embedding_dedup, "PIVOTS", (3, 5))
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(40, 4)), 5, axis=0) + rng.normal(size=(200, 4)) * 0.15
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    found = near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()
+    least = joined(range(200), np.argwhere(near).tolist())
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (int(near[i].sum()) - 1, least[i]) for i in range(200)}
