@@ -9,9 +9,14 @@ from spanscope.functions.json import is_single_json_value
 from spanscope.sources.text import CSV_LINE_BREAK, PEOPLE_JSON, split_lines, utf16_length
 
 
+def with_lengths(lines: DataFrame) -> DataFrame:
+    """path, line_no and the length of each line in UTF-16 code units."""
+    return lines.select("path", "line_no", utf16_length("line").alias("length"))
+
+
 def line_lengths(files: DataFrame) -> DataFrame:
     """One row per line: path, line_no and its length in UTF-16 code units."""
-    return split_lines(files).select("path", "line_no", utf16_length("line").alias("length"))
+    return with_lengths(split_lines(files))
 
 
 def total_length(files: DataFrame) -> DataFrame:

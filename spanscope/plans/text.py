@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanscope.operators import text
 from spanscope.plans.inputs import text_files
-from spanscope.sources.text import files_of_format
+from spanscope.sources.text import files_of_format, read_folder, read_lines, split_lines
 
 
 def _files(spark: SparkSession, data_dir: str, fmt: str) -> DataFrame:
     return files_of_format(text_files(spark, data_dir), fmt)
 
 
+def _lines(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    return split_lines(_files(spark, data_dir, "log")) if folder is None else read_lines(spark, folder)
+
+
 # The same result in SQL (DuckDB dialect, table text_files); tests compare the job with it.
 TEXT_LINE_LENGTHS_SQL = r"""
 WITH bodies AS (
@@ -32,9 +36,9 @@ FROM lines
 """
 
 
-def text_line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line of the service log files with its UTF-16 length."""
-    return text.line_lengths(_files(spark, data_dir, "log"))
+def text_line_lengths(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each line of the service log files, or of the text files in ``folder``, with its UTF-16 length."""
+    return text.with_lengths(_lines(spark, data_dir, folder))
 
 
 # The same result in SQL (DuckDB dialect, table text_files); tests compare the job with it.
@@ -116,13 +120,12 @@ def csv_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.people_from_csv(_files(spark, data_dir, "csv"))
 
 
-def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service log files as lines: path, line_no and the line without its terminator."""
-    from spanscope.sources.text import split_lines
-
-    return split_lines(_files(spark, data_dir, "log"))
+def text_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The service log files, or the text files in ``folder``, as lines: path, line_no and the line without its terminator."""
+    return _lines(spark, data_dir, folder)
 
 
-def people_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One people table from all JSON and CSV files, with each person's latest known age."""
-    return text.merge_people(_files(spark, data_dir, "json"), _files(spark, data_dir, "csv"))
+def people_file_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One people table from all JSON and CSV files, or from those in ``folder``, with each person's latest known age."""
+    files = text_files(spark, data_dir) if folder is None else read_folder(spark, folder)
+    return text.merge_people(files_of_format(files, "json"), files_of_format(files, "csv"))

@@ -6,7 +6,7 @@ terminator adds no empty line and an empty file has no lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -18,11 +18,6 @@ PEOPLE_JSON = StructType([StructField("name", StringType()), StructField("age",
 PEOPLE_CSV = StructType([StructField("name", StringType()), StructField("age", IntegerType())])
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Table of whole text files: path, file_format, content, modified_at."""
-    return spark.read.parquet(path)
-
-
 def files_of_format(files: DataFrame, file_format: str) -> DataFrame:
     return files.where(F.col("file_format") == file_format)
 
@@ -47,16 +42,40 @@ def utf16_length(col) -> F.Column:
     return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("bigint")
 
 
-def read_plain_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files on disk, one row per line (Spark's text source)."""
-    return spark.read.text(path)
+def _file_path() -> F.Column:
+    """The path of the file that a row is from. Spark gives it in URL form, in which a plus is itself."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder and of those inside it as a table of whole text files: path, file_format, content, modified_at.
 
+    The format is the file's extension in lower case, with ``log`` for ``txt`` and for none. Each file is read as one value, so this is for JSON and CSV
+    files of moderate size; lines of large files come from :func:`read_lines`. Empty files hold an empty text or are left out.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    extension = F.lower(F.regexp_extract("_metadata.file_name", r"\.([^.]+)$", 1))
+    return files.select(
+        _file_path(),
+        F.when(extension.isin("", "txt"), "log").otherwise(extension).alias("file_format"),
+        F.col("value").alias("content"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
 
-def read_people_json(spark: SparkSession, path: str) -> DataFrame:
-    """Pretty-printed JSON array files of people read as rows (needs multiLine)."""
-    return spark.read.schema(PEOPLE_JSON).json(path, multiLine=True)
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the text files in a folder: path, line_no (1-based within the file) and line.
 
-def read_people_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files of people with a header line; quoted names may hold commas."""
-    return spark.read.schema(PEOPLE_CSV).csv(path, header=True, quote='"', escape='"')
+    Files may be of any size: Spark reads them in splits, and the lines of a split are numbered on from those of the splits before it.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        _file_path(),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+    # Rows of a split follow each other. There is one row for each split here.
+    splits = lines.groupBy("path", "start").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select("path", "start", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(splits, ["path", "start"]).select("path", (F.col("row") + F.col("shift")).alias("line_no"), "line")
