@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscope.functions.json import payload_text as _payload_text
+from spanscope.operators.census import field_census
 from spanscope.operators.decode import quarantine, shape_profile
 from spanscope.operators.quality import duplicate_payloads, offset_ranges
 from spanscope.plans.inputs import messages
@@ -140,3 +141,8 @@ def latest_record_ms(spark: SparkSession, data_dir: str) -> int | None:
     """
     row = messages(spark, data_dir).agg(F.max(F.unix_millis("timestamp")).alias("ms")).first()
     return None if row is None else row["ms"]
+
+
+def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON field that the topic's payloads carry, with its types, and whether spans are decoded with it."""
+    return field_census(messages(spark, data_dir))

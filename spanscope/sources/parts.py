@@ -29,11 +29,11 @@ class Part:
 
 
 class Parts:
-    """The parts of one table below ``folder``, whose rows have ``schema``."""
+    """The parts of one table below ``folder``, whose rows have ``schema``, by default that of the first part."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None):
         self.spark, self.folder = spark, folder.rstrip("/")
-        self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _complete(self) -> list[Part]:
         """All parts marked as written, those for the widest ranges first."""
@@ -69,11 +69,12 @@ class Parts:
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows of ``parts``, by default of all that are live."""
         paths = [part.path for part in (self.live() if parts is None else parts)]
+        schema = self.schema or self.spark.read.parquet(paths[0]).schema
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], schema)
         # Named like a partition, a part can hold folders for partition columns of its own.
-        rows = self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*paths)
-        return rows.select(*(F.col(f"`{name}`") for name in self.schema.names))
+        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        return rows.select(*(F.col(f"`{name}`") for name in schema.names))
 
     def merge(self, combine: Callable[[DataFrame], DataFrame], width: int = 8) -> None:
         """Whenever ``width`` neighbouring parts are about as wide as each other, write ``combine`` of their rows in their place.

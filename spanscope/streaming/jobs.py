@@ -22,8 +22,7 @@ from spanscope.sources.topic import read_topic_table, stream_files, stream_topic
 from spanscope.streaming.sinks import (
     append_to_folder,
     epochs_to_folder,
-    latest_by_key,
-    latest_epoch,
+    latest_rows,
     run_to_end,
     write_batch_once,
 )
@@ -159,11 +158,11 @@ def stream_bad_messages(
 def run_hourly_counts(spark: SparkSession, source: str, out: str, checkpoint: str, file_glob=TOPIC_FILES, max_files=None):
     """Drain ``source`` into the running hourly counts kept in ``checkpoint``'s state."""
     stream = stream_topic_table(spark, source, file_glob, max_files)
-    run_to_end(epochs_to_folder(hourly_counts_stream(stream), out, checkpoint, "update"))
+    run_to_end(epochs_to_folder(hourly_counts_stream(stream), out, checkpoint, ["time"]))
 
 
 def hourly_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_by_key(spark, out, ["time"], ["count"])
+    return latest_rows(spark, out, ["time"])
 
 
 def stream_hourly_counts(
@@ -195,9 +194,9 @@ def stream_busiest_hours(
 ) -> DataFrame:
     """Busiest recent hours of one service's POST spans, the complete sorted table per batch."""
     out, ckpt = _paths(spark, "busiest_hours", out_dir, checkpoint)
-    q = epochs_to_folder(busiest_hours_stream(_topic(spark, data_dir), service, as_of), out, ckpt, "complete")
+    q = epochs_to_folder(busiest_hours_stream(_topic(spark, data_dir), service, as_of), out, ckpt)
     run_to_end(q)
-    return reports.busiest_hours(latest_epoch(spark, out))
+    return reports.busiest_hours(latest_rows(spark, out))
 
 
 def _print_batch(batch: DataFrame, batch_id: int) -> None:
@@ -214,10 +213,10 @@ def stream_batch_counts(
     """Messages and spans per 5-second slice of arrival time, counts per slice only."""
     out, ckpt = _paths(spark, "batch_counts", out_dir, checkpoint)
     q = epochs_to_folder(
-        slice_counts_stream(_topic(spark, data_dir)), out, ckpt, "update", on_batch=_print_batch if show else None
+        slice_counts_stream(_topic(spark, data_dir)), out, ckpt, ["batch_start"], on_batch=_print_batch if show else None
     )
     run_to_end(q)
-    return latest_by_key(spark, out, ["batch_start"], ["message_count", "span_count"])
+    return latest_rows(spark, out, ["batch_start"])
 
 
 def stream_tail_spans(
@@ -239,8 +238,8 @@ def stream_request_hourly_counts(
     """Running request counts per local hour and method over the request-log lines."""
     out, ckpt = _paths(spark, "request_hourly_counts", out_dir, checkpoint)
     lines = stream_files(spark, data_dir, REQUEST_LINE, REQUEST_FILES)
-    run_to_end(epochs_to_folder(request_hourly_counts_stream(lines), out, ckpt, "update"))
-    return latest_by_key(spark, out, ["hour_start_ms", "method"], ["requests"])
+    run_to_end(epochs_to_folder(request_hourly_counts_stream(lines), out, ckpt, ["hour_start_ms", "method"]))
+    return latest_rows(spark, out, ["hour_start_ms", "method"])
 
 
 # ---------------------------------------------------------------- record feeds and micro-batch jobs

@@ -2,20 +2,24 @@
 
 * Row feeds use Spark's file sink: its metadata log lists only committed files, so a
   batch re-run after a crash never shows twice.
-* Running aggregates use ``foreachBatch`` writing each batch's rows to a folder named
-  after the batch id.  A batch whose folder already holds a committed write (its
-  ``_SUCCESS`` marker) is not written again, so a batch re-run after a restart adds
-  nothing and nothing is ever deleted.
+* Running aggregates use ``foreachBatch`` adding each batch's rows as a part of their own
+  (see ``spanscope.sources.parts``).  A batch that is re-run after a restart adds nothing.
+  Parts are merged as they gather, so that what is read stays as large as the result.
+* Counts of single micro-batches go to a folder named after the batch id, which is not
+  written again once it is complete.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spanscope.sources.parts import Parts
+
 EPOCH = "epoch"
 
 # State partitions of the running aggregates.  Their state is one row per hour, slice
@@ -54,24 +58,35 @@ def append_to_folder(
     return w.trigger(**trigger_options(processing_time)).start(out)
 
 
+def _newest(rows: DataFrame, keys: Sequence[str] | None) -> DataFrame:
+    """The rows of each key's newest batch; without keys, those of the newest batch of all."""
+    if keys is None:
+        return rows.where(F.col(EPOCH) == rows.agg(F.max(EPOCH)).first()[0])
+    values = [c for c in rows.columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_newest"))
+    return newest.select(*(F.col(c) if c in keys else F.col("_newest")[c].alias(c) for c in rows.columns))
+
+
 def epochs_to_folder(
     df: DataFrame,
     out: str,
     checkpoint: str,
-    output_mode: str = "update",
+    keys: Sequence[str] | None = None,
     processing_time: str | None = None,
     on_batch=None,
     state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """Write each batch's result rows (updated or complete) to ``out/epoch=<batch id>``."""
+    """Keep the newest row of each of an aggregate's ``keys`` in ``out``; without keys, the whole table of the newest batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{out}/{EPOCH}={batch_id}")
+        parts = Parts(batch.sparkSession, out)
+        parts.write(batch.withColumn(EPOCH, F.lit(batch_id).cast("long")), batch_id)
+        parts.merge(lambda rows: _newest(rows, keys))
         if on_batch is not None:
             on_batch(batch, batch_id)
 
     w = (
-        df.writeStream.outputMode(output_mode)
+        df.writeStream.outputMode("complete" if keys is None else "update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(**trigger_options(processing_time))
@@ -107,22 +122,6 @@ def run_to_end(query: StreamingQuery) -> None:
         raise err
 
 
-def latest_by_key(spark: SparkSession, out: str, keys, values, schema: str | None = None) -> DataFrame:
-    """Final table of an update-mode aggregate: each key's values from its newest batch."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    rows = reader.parquet(out)
-    payload = F.struct(*values)
-    return (
-        rows.groupBy(*keys)
-        .agg(F.max_by(payload, F.col(EPOCH)).alias("_v"))
-        .select(*keys, *[F.col("_v")[v].alias(v) for v in values])
-    )
-
-
-def latest_epoch(spark: SparkSession, out: str) -> DataFrame:
-    """Final table of a complete-mode aggregate: the rows of the newest batch folder."""
-    rows = spark.read.parquet(out)
-    newest = rows.agg(F.max(EPOCH)).first()[0]
-    return rows.where(F.col(EPOCH) == newest).drop(EPOCH)
+def latest_rows(spark: SparkSession, out: str, keys: Sequence[str] | None = None) -> DataFrame:
+    """The present table of an aggregate that epochs_to_folder keeps in ``out``."""
+    return _newest(Parts(spark, out).read(), keys).drop(EPOCH)
