@@ -6,16 +6,14 @@ finished by the next one with the same offsets, and a run without new records do
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscope.operators.decode import decode_spans
 from spanscope.operators.reports import with_hour
+from spanscope.sources.offsets import OffsetRuns
 from spanscope.sources.parts import Parts
 
-RANGES = "topic string, partition int, first long, end long"
 ADDED = "name string, time string, spans long, durations long, total decimal(38,0), spread binary, traces binary"
 #: Size of the sketches: ranks of durations are off by less than 1 %, distinct traces by 2 % in most cases.
 SPREAD_SIZE, TRACES_SIZE = 400, 12
@@ -43,40 +41,24 @@ def merge_additions(added: DataFrame) -> DataFrame:
     )
 
 
+def new_operation_additions(records: DataFrame) -> DataFrame:
+    """What the spans of ``records`` add to the report; copies of a record, told by its place in the topic, count once."""
+    place = ("topic", "partition", "offset")
+    # Only the few fields that the report needs are shuffled, not the payloads.
+    spans = decode_spans(records, ("traceId", "name", "timestamp", "duration"), keep=place)
+    return operation_additions(spans.dropDuplicates([*place, "position"]))
+
+
 class OperationReport:
     """The report kept below ``folder``. Only one run may add to it at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._ranges = Parts(spark, f"{folder}/ranges", RANGES)
+        self._runs = OffsetRuns(spark, f"{folder}/ranges")
         self._added = Parts(spark, f"{folder}/added", ADDED)
 
-    def _beyond(self) -> Column:
-        """Whether a record lies beyond all offsets taken so far. One range for each partition of the topic."""
-        ends = self._ranges.read().groupBy("topic", "partition").agg(F.max("end").alias("end")).collect()
-        here = [(F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) for r in ends]
-        older = [place & (F.col("offset") < r["end"]) for place, r in zip(here, ends, strict=True)]
-        return ~reduce(Column.__or__, older, F.lit(False))
-
     def refresh(self, records: DataFrame) -> None:
         """Add the records beyond the offsets of all runs before."""
-        runs = self._ranges.live()
-        number = runs[-1].last + 1 if runs else 0
-        if runs and not self._added.holds(number - 1):
-            self._add(records, number - 1)
-        new = records.where(self._beyond()).groupBy("topic", "partition").agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"))
-        if not new.isEmpty():
-            self._ranges.write(new.coalesce(1), number)
-            self._add(records, number)
-            self._ranges.merge(lambda ranges: ranges.groupBy("topic", "partition").agg(F.min("first").alias("first"), F.max("end").alias("end")))
-
-    def _add(self, records: DataFrame, number: int) -> None:
-        ranges = self._ranges.read([part for part in self._ranges.live() if part.last == number]).collect()
-        taken = [(F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) & F.col("offset").between(r["first"], r["end"] - 1) for r in ranges]
-        place = ["topic", "partition", "offset"]
-        spans = decode_spans(records.where(reduce(Column.__or__, taken)), ("traceId", "name", "timestamp", "duration"), keep=place)
-        # Copies of a record are told by its place, so only the few fields that the report needs are shuffled.
-        spans = spans.dropDuplicates([*place, "position"])
-        self._added.write(operation_additions(spans), number)
+        self._runs.run(records, self._added, new_operation_additions)
         self._added.merge(merge_additions)
 
     def rows(self) -> DataFrame:

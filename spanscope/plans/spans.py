@@ -12,6 +12,7 @@ from spanscope.operators.decode import conform_spans, decode_spans
 from spanscope.operators.forecast import forecast_traffic
 from spanscope.operators.lookup import keep_keys
 from spanscope.operators.quality import late_spans, tag_key_counts, time_quality
+from spanscope.operators.recent import RecentSpans
 from spanscope.operators.refresh import OperationReport
 from spanscope.operators.text import log_entries
 from spanscope.plans.inputs import messages, span_table, table, text_files
@@ -495,3 +496,10 @@ def operation_report_refresh(spark: SparkSession, data_dir: str, folder: str | N
     for run in range(1, runs + 1):
         report.refresh(records.where((F.col("offset") - F.col("first")) * runs <= (F.col("last") - F.col("first")) * run))
     return report.rows()
+
+
+def recent_span_scan(spark: SparkSession, data_dir: str, as_of=None, folder: str | None = None) -> DataFrame:
+    """Spans of the last 23 hours before ``as_of``, by default the newest record's time, found without reading older records again."""
+    recent, records = RecentSpans(spark, folder or run_dir(spark, "recent_spans")), messages(spark, data_dir)
+    recent.refresh(records)
+    return recent.since(records, records.agg(F.max(F.unix_millis("timestamp"))).first()[0] if as_of is None else as_of)
