@@ -28,6 +28,7 @@ BAND_ROWS = 6
 MISS = 1e-5
 #: Documents of one bucket that a task compares at a time.
 BLOCK = 512
+SALTS = 32
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -185,8 +186,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     open_ = members.where(F.col("size") > 2).join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     open_ = open_.withColumn("component", F.coalesce("component", "doc_id"))
-    several = open_.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = open_.join(several.where(F.col("low") < F.col("high")).select("key"), "key")
+    several = open_.groupBy("key", "size").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(F.col("low") < F.col("high"))
+    # The documents of large buckets are dealt to several tasks.
+    salt = F.when(F.col("size") > BLOCK, F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).otherwise(0)
+    salts = F.when(F.col("size") > BLOCK, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    open_ = open_.withColumn("salt", salt).join(several.select("key", F.explode(salts).alias("salt")), ["key", "salt"]).drop("salt")
     more = _links_in_blocks(open_, texts, words, percent)
     known = components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
