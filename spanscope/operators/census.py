@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanscope.functions.json import is_single_json_value, payload_text, raw_text
+from spanscope.operators.once import evaluate_once
 from spanscope.schemas import ENDPOINT, SPAN_FIELDS
 
 #: Fields and types that a task gathers before it hands on rows.
@@ -22,7 +23,7 @@ GATHERED = 100_000
 #: JSON texts may be nested this deep.
 DEPTH = 1000
 _TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
-KNOWN = ["", *(f"/{name}" for name in SPAN_FIELDS), *(f"/{end}/{name}" for end in ("localEndpoint", "remoteEndpoint") for name in ENDPOINT.names)][1:]
+KNOWN = [f"/{name}" for name in SPAN_FIELDS] + [f"/{end}/{name}" for end in ("localEndpoint", "remoteEndpoint") for name in ENDPOINT.names]
 
 
 def fields_of(payload: object) -> Iterator[tuple[str, str]]:
@@ -70,7 +71,8 @@ def field_census(messages: DataFrame) -> DataFrame:
         if found:
             yield done()
 
-    valid = messages.where(is_single_json_value(raw_text("value"))).select(payload_text("value").alias("text"), F.unix_micros("timestamp").alias("at"))
+    checked = evaluate_once(messages, ("value", "timestamp"), valid=is_single_json_value(raw_text("value")))
+    valid = checked.where("valid").select(payload_text("value").alias("text"), F.unix_micros("timestamp").alias("at"))
     partial = valid.mapInArrow(count, "path string, type string, occurrences long, messages long, first_seen long, last_seen long")
     return partial.groupBy("path", "type").agg(
         F.sum("occurrences").alias("occurrences"),
