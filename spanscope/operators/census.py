@@ -11,6 +11,7 @@ import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ DEPTH = 1000
 _TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
 KNOWN = [f"/{name}" for name in SPAN_FIELDS] + [f"/{end}/{name}" for end in ("localEndpoint", "remoteEndpoint") for name in ENDPOINT.names]
 
+# What runs in the tasks travels with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def fields_of(payload: object) -> Iterator[tuple[str, str]]:
     """Path and type of every value in a parsed payload, from the outermost down. Lists add nothing to the path of what they hold."""

@@ -8,6 +8,7 @@ from spanscope.operators import census
 from spanscope.plans import topic
 from tests import brute
 from tests.records import records
+from tests.workers import run_elsewhere
 
 SPAN_PATHS = {f"/{name}" for name in census.SPAN_FIELDS}
 
@@ -50,3 +51,13 @@ def test_paths_of_odd_names(spark, monkeypatch):
         ("/tags", "object"): (1, 1, True), ("/tags/x~1y", "string"): (1, 1, True), ("/tags/z", "object"): (1, 1, True), ("/tags/z/w", "number"): (1, 1, False),
         ("/localEndpoint", "object"): (1, 1, True), ("/localEndpoint/port", "number"): (1, 1, True), ("/localEndpoint/Port", "number"): (1, 1, False),
     }
+
+
+def test_census_travels_with_the_job(tmp_path):
+    run_elsewhere(
+        tmp_path,
+        """
+from spanscope.operators.census import field_census
+assert field_census(spark.range(3).selectExpr("encode('{}', 'utf-8') as value", "now() as timestamp")).first()["messages"] == 3
+""",
+    )
