@@ -15,6 +15,7 @@ strings, which must leave none behind.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 
 def raw_text(col) -> Column:
@@ -65,3 +66,54 @@ def json_kind(text: Column) -> Column:
         .when(first == "n", "null")
         .otherwise("number"),
     )
+
+
+def _text_fields(struct: StructType) -> list[StructField]:
+    """The fields of ``struct`` that are texts, or objects with texts in them, as fields of unparsed values."""
+    found = []
+    for field in struct.fields:
+        if isinstance(field.dataType, StringType):
+            found.append(StructField(field.name, VariantType()))
+        elif isinstance(field.dataType, StructType) and (inner := _text_fields(field.dataType)):
+            found.append(StructField(field.name, StructType(inner)))
+    return found
+
+
+def _names(fields: list[StructField]) -> set[str]:
+    return {name for f in fields for name in ([f.name] if isinstance(f.dataType, VariantType) else _names(f.dataType.fields))}
+
+
+def _only_texts(value: Column, written: Column, struct: StructType) -> Column:
+    """``value`` with null in the text fields for which ``written`` holds a boolean, an object or a list."""
+    fields = []
+    for field in struct.fields:
+        own, source = value[field.name], written[field.name]
+        if isinstance(field.dataType, StringType):
+            own = F.when(~F.coalesce(F.schema_of_variant(source).rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False)), own)
+        elif isinstance(field.dataType, StructType) and _text_fields(field.dataType):
+            own = F.when(own.isNotNull(), F.when(source.isNull(), own).otherwise(_only_texts(own, source, field.dataType)))
+        fields.append(own.alias(field.name))
+    return F.struct(*fields)
+
+
+def parse_objects(text: Column, struct: StructType) -> Column:
+    """``array<struct>`` of a JSON list of objects, or of one object; null for a list that holds anything else.
+
+    A field of the wrong type is null, and a number in a text field gives its text.  ``from_json`` alone would also turn
+    booleans, objects and lists into texts.  The few inputs that seem to have one of those in a text field, with at most
+    nine blanks on each side of the colon, are parsed again without a schema, to see what was written.  Values
+    inside maps are taken as their text, whatever they are.
+    """
+    parsed, texts = F.from_json(text, ArrayType(struct)), _text_fields(struct)
+    if not texts:
+        return parsed
+    # Looking back from the few values that begin like this is faster than looking for each name.
+    suspect = text.rlike(rf':\s*+[\[{{tf](?<="(?:{"|".join(sorted(_names(texts)))})"\s{{0,9}}:\s{{0,9}}.)')
+    listed = F.when(text.rlike(r"^\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    kind = ArrayType(StructType(texts))
+    written = F.when(suspect, F.try_variant_get(F.try_parse_json(listed), "$", kind.simpleString()))
+    return F.zip_with(
+        parsed,
+        F.coalesce(written, F.array().cast(kind)),
+        lambda value, source: F.when(value.isNull() | source.isNull(), value).otherwise(_only_texts(value, source, struct)),
+    )

@@ -6,6 +6,7 @@ list of one), then exploded with the element's position.  Null elements are
 skipped; a list holding a non-object, a malformed text, an empty or a null value
 gives no span.  Field names are case-sensitive, unknown fields are ignored, a
 wrongly typed field becomes null and a number in a text field becomes its text.
+Tags are free-form: a tag keeps the text of whatever it holds.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from spanscope.functions.json import is_blank, is_single_json_value, raw_text
+from spanscope.functions.json import is_blank, is_single_json_value, parse_objects, raw_text
 from spanscope.operators.once import evaluate_once
 from spanscope.schemas import SPAN, SPAN_REQUIRED, span_struct
 
@@ -29,7 +30,7 @@ def parsed_spans(value: Column | str = "value", fields=None, valid: Column | Non
     ``valid`` may pass an already computed :func:`is_single_json_value` column.
     """
     text = raw_text(value)
-    parsed = F.from_json(text, ArrayType(span_struct(fields)))
+    parsed = parse_objects(text, span_struct(fields))
     return F.when(is_single_json_value(text) if valid is None else valid, parsed)
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spanscope.functions.json import json_kind
+from spanscope.functions.json import json_kind, parse_objects
 from spanscope.functions.time import hour_start_ms, wallclock_to_millis
 from spanscope.operators.once import evaluate_once
 from spanscope.schemas import REQUEST_LOG
@@ -22,7 +23,7 @@ def parse_requests(lines: DataFrame) -> DataFrame:
     """
     checked = evaluate_once(lines, ("path", "line_no", "value"), parsed=json_kind(F.col("value")) == "object")
     typed = evaluate_once(
-        checked, ("path", "line_no", "parsed"), r=F.when(F.col("parsed"), F.from_json(F.col("value"), REQUEST_LOG))
+        checked, ("path", "line_no", "parsed"), r=F.when(F.col("parsed"), F.get(parse_objects(F.col("value"), REQUEST_LOG), 0))
     )
     return typed.select(
         "path",
@@ -96,11 +97,11 @@ def clean_requests(lines: DataFrame) -> DataFrame:
     before = lines.select("path", (F.col("line_no") + 1).alias("line_no"), "value").distinct()
     repeated = lines.join(before.withColumn("repeated", F.lit(True)), ["path", "line_no", "value"], "left")
     checked = evaluate_once(repeated, ("path", "line_no", "value", "repeated"), parsed=json_kind(F.col("value")) == "object")
-    fields = "struct<remoteAddress:string,method:string,path:string,time:bigint>"
+    fields = StructType([REQUEST_LOG[name] for name in ("remoteAddress", "method", "path", "time")])
     typed = evaluate_once(
         checked.where(F.col("repeated").isNull() | ~F.coalesce("parsed", F.lit(False))),
         ("path", "line_no", "value", "parsed"),
-        r=F.when(F.col("parsed"), F.from_json("value", fields)),
+        r=F.when(F.col("parsed"), F.get(parse_objects(F.col("value"), fields), 0)),
     )
     # Few times are texts, so only lines without a number are parsed again.
     written = F.when(F.col("parsed") & F.col("r.time").isNull(), F.from_json("value", "struct<time:variant>")["time"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanscope.functions.json import is_single_json_value
+from spanscope.functions.json import is_single_json_value, parse_objects
 from spanscope.sources.text import CSV_LINE_BREAK, PEOPLE_JSON, split_lines, utf16_length
 
 
@@ -36,7 +36,7 @@ def people_from_json(files: DataFrame) -> DataFrame:
     """
     parsed = F.when(
         is_single_json_value(F.col("content")) & F.col("content").rlike(r"^\s*\["),
-        F.from_json(F.col("content"), f"array<{PEOPLE_JSON.simpleString()}>"),
+        parse_objects(F.col("content"), PEOPLE_JSON),
     )
     return (
         files.select("path", F.posexplode(parsed).alias("position", "p"))

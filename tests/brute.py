@@ -22,7 +22,7 @@ def strict_json(text: str):
 
 
 def text_value(v):
-    """A JSON value read into a text field: strings as is, numbers and literals as text."""
+    """A JSON value read into a map of texts: strings as is, everything else as its text."""
     if v is None or isinstance(v, str):
         return v
     if isinstance(v, bool):
@@ -32,6 +32,11 @@ def text_value(v):
     return json.dumps(v, separators=(",", ":"))
 
 
+def field_text(v):
+    """A JSON value read into a text field: a boolean, an object or a list is of the wrong type, and gives None."""
+    return None if isinstance(v, (bool, dict, list)) else text_value(v)
+
+
 def long_value(v):
     if isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63:
         return v
@@ -82,16 +87,16 @@ def flat_span(e: dict) -> dict:
     re_ = e.get("remoteEndpoint")
     tags = e.get("tags")
     return {
-        "traceId": text_value(e.get("traceId")),
-        "parentId": text_value(e.get("parentId")),
-        "id": text_value(e.get("id")),
-        "kind": text_value(e.get("kind")),
-        "name": text_value(e.get("name")),
+        "traceId": field_text(e.get("traceId")),
+        "parentId": field_text(e.get("parentId")),
+        "id": field_text(e.get("id")),
+        "kind": field_text(e.get("kind")),
+        "name": field_text(e.get("name")),
         "timestamp": long_value(e.get("timestamp")),
         "duration": long_value(e.get("duration")),
         "tags": {k: text_value(v) for k, v in tags.items()} if isinstance(tags, dict) else None,
-        "service": text_value(le.get("serviceName")) if isinstance(le, dict) else None,
-        "remote_service": text_value(re_.get("serviceName")) if isinstance(re_, dict) else None,
+        "service": field_text(le.get("serviceName")) if isinstance(le, dict) else None,
+        "remote_service": field_text(re_.get("serviceName")) if isinstance(re_, dict) else None,
     }
 
 

@@ -52,7 +52,7 @@ def test_hourly_counts(spark, case):
             continue
         t = brute.long_value(j.get("time"))
         if t is not None:
-            want[(hour_start(t), brute.text_value(j.get("method")))] += 1
+            want[(hour_start(t), brute.field_text(j.get("method")))] += 1
     got = {(r.hour_start_ms, r.method): r.requests for r in plans.request_hourly_counts(spark, d).collect()}
     assert got == dict(want)
 
@@ -65,9 +65,9 @@ def test_path_counts(spark, case):
         j = parse(r["value"])
         if j is None:
             continue
-        k = (brute.text_value(j.get("method")), brute.text_value(j.get("path")))
+        k = (brute.field_text(j.get("method")), brute.field_text(j.get("path")))
         req[k] += 1
-        a = brute.text_value(j.get("remoteAddress"))
+        a = brute.field_text(j.get("remoteAddress"))
         if a is not None:
             clients[k].add(a)
     got = {(r.method, r.request_path): (r.requests, r.clients) for r in plans.request_path_counts(spark, d).collect()}
@@ -90,7 +90,7 @@ def test_session_counts(spark, case):
         if s is None:
             continue
         n, addrs, times = agg.get(s, (0, set(), []))
-        a = brute.text_value(j.get("remoteAddress"))
+        a = brute.field_text(j.get("remoteAddress"))
         if a is not None:
             addrs.add(a)
         t = brute.long_value(j.get("time"))
@@ -154,9 +154,8 @@ def test_body_kinds(spark, case):
     want = {}
     for r in rows:
         j = parse(r["value"])
-        if j is None or j.get("body") is None:
+        if j is None or (body := brute.field_text(j.get("body"))) is None:
             continue
-        body = brute.text_value(j["body"]) if not isinstance(j["body"], str) else j["body"]
         want[(r["path"], r["line_no"])] = kind(body)
     got = {(r.path, r.line_no): (r.body_kind, r.k) for r in plans.request_body_json_kinds(spark, d).collect()}
     assert got == want
@@ -192,8 +191,8 @@ def test_parse_fields(spark, case):
         if j is None:
             assert g.remoteAddress is None and g.time is None and g.param is None
             continue
-        assert g.method == brute.text_value(j.get("method"))
-        assert g.request_path == brute.text_value(j.get("path"))
+        assert g.method == brute.field_text(j.get("method"))
+        assert g.request_path == brute.field_text(j.get("path"))
         assert g.time == brute.long_value(j.get("time"))
         p = list_map(j.get("param"))
         assert g.param == p
@@ -221,7 +220,7 @@ def test_approx_clients(spark, case):
         if j is None:
             continue
         t = brute.long_value(j.get("time"))
-        a = brute.text_value(j.get("remoteAddress"))
+        a = brute.field_text(j.get("remoteAddress"))
         if t is not None:
             sets[hour_start(t)]
             if a is not None:

@@ -96,7 +96,7 @@ def test_json_people(spark, data_root, sf):
             continue
         for i, e in enumerate(arr):
             e = e or {}
-            want[(r["path"], i)] = (brute.text_value(e.get("name")), brute.long_value(e.get("age")))
+            want[(r["path"], i)] = (brute.field_text(e.get("name")), brute.long_value(e.get("age")))
     got = {(r.path, r.position): (r.name, r.age) for r in plans.json_file_scan(spark, d).collect()}
     assert got == want
 
