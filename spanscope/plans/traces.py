@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanscope.operators import calltree, traces
+from spanscope.operators import calltree, capacity, failures, releases, retention, traces
 from spanscope.operators.archive import SpanArchive
 from spanscope.plans.inputs import decoded, messages, span_table
 from spanscope.plans.spans import DECODED_SPANS_SQL
@@ -132,3 +132,43 @@ def span_archive_daily(spark: SparkSession, data_dir: str, folder: str | None =
     for day in sorted(row[0] for row in records.select(F.to_date("timestamp")).distinct().collect()):
         archive.load(records, [day])
     return archive.by_day()
+
+
+#: Monday 2025-06-09 00:00 UTC in epoch microseconds.
+RELEASE_US = 1_749_427_200_000_000
+
+
+def _single_spans(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Spans free of copies, with their ids and ``fields``."""
+    fields = ("traceId", "id", "kind", *fields)
+    return traces.dedup_spans(decoded(spark, data_dir, fields), fields)
+
+
+def service_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests each service had to handle at the same time, at its peak and usually."""
+    work_dir(spark)  # makes sure reliable checkpoints have a folder
+    return capacity.peak_concurrency(_single_spans(spark, data_dir, "timestamp", "duration", "localEndpoint"))
+
+
+def operation_release_compare(spark: SparkSession, data_dir: str, release_us: int = RELEASE_US) -> DataFrame:
+    """Which operations became slower, or fail more often, since a release."""
+    work_dir(spark)  # makes sure reliable checkpoints have a folder
+    spans = _single_spans(spark, data_dir, "name", "timestamp", "duration", "tags", "localEndpoint")
+    return releases.compare_release(spans, release_us)
+
+
+def trace_retention_sample(spark: SparkSession, data_dir: str, share: float = 0.05, out_dir: str | None = None) -> DataFrame:
+    """Traces to keep for good: failed and unusually slow ones, and a share of the rest. Writes their spans to ``out_dir``."""
+    work_dir(spark)  # makes sure reliable checkpoints have a folder
+    fields = ("traceId", "parentId", "id", "name", "timestamp", "duration", "tags", "localEndpoint")
+    chosen = retention.choose_traces(span_table(spark, data_dir, fields), share).checkpoint()
+    kept = traces.dedup_spans(decoded(spark, data_dir)).join(chosen.where("kept").select("traceId"), "traceId", "left_semi")
+    kept.write.mode("errorifexists").parquet(out_dir or run_dir(spark, "kept_traces"))
+    return chosen
+
+
+def failure_pattern_report(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
+    """Which properties, alone or in pairs, failed spans share more often than other spans."""
+    work_dir(spark)  # makes sure reliable checkpoints have a folder
+    spans = _single_spans(spark, data_dir, "name", "tags", "localEndpoint", "remoteEndpoint")
+    return failures.failure_patterns(spans, support)
