@@ -71,16 +71,16 @@ class SpanArchive:
         """The arrival dates that have been loaded."""
         return {d for load in self._done() for d in load["dates"]}
 
-    def _current(self) -> dict[str | None, str]:
+    def versions(self) -> dict[str | None, str]:
         """For each day the load that wrote it last. There are as many as the archive has partitions."""
         return {day: load["load"] for load in self._done() for day in load["days"]}
 
     def stale_loads(self) -> list[str]:
-        return sorted({load["load"] for load in self._done()} - set(self._current().values()))
+        return sorted({load["load"] for load in self._done()} - set(self.versions().values()))
 
     def spans(self, days: Collection[str | None] | None = None) -> DataFrame:
         """The archived spans, of all days or of ``days``: the columns of ARCHIVED without load."""
-        current = {day: load for day, load in self._current().items() if days is None or day in days}
+        current = {day: load for day, load in self.versions().items() if days is None or day in days}
         if not current:
             return self.spark.createDataFrame([], ARCHIVED).drop("load")
         # Both columns name folders, so only those of the wanted versions are read.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spanscope.operators import calltree, capacity, failures, releases, retention, traces
 from spanscope.operators.archive import SpanArchive
+from spanscope.operators.incidents import IncidentIndex
 from spanscope.plans.inputs import decoded, messages, span_table
 from spanscope.plans.spans import DECODED_SPANS_SQL
 from spanscope.session import run_dir, work_dir
@@ -136,6 +137,8 @@ def span_archive_daily(spark: SparkSession, data_dir: str, folder: str | None =
 
 #: Monday 2025-06-09 00:00 UTC in epoch microseconds.
 RELEASE_US = 1_749_427_200_000_000
+#: An incident on Tuesday 2025-06-10, from 08:00 to 14:00 UTC.
+INCIDENT_US = (1_749_542_400_000_000, 1_749_564_000_000_000)
 
 
 def _single_spans(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -172,3 +175,13 @@ def failure_pattern_report(spark: SparkSession, data_dir: str, support: float =
     work_dir(spark)  # makes sure reliable checkpoints have a folder
     spans = _single_spans(spark, data_dir, "name", "tags", "localEndpoint", "remoteEndpoint")
     return failures.failure_patterns(spans, support)
+
+
+def incident_trace_extract(spark: SparkSession, data_dir: str, window_us: tuple[int, int] = INCIDENT_US, folder: str | None = None) -> DataFrame:
+    """Every trace that was active during an incident, in full. With the same ``folder``, further windows are answered from the span archive there."""
+    folder = folder or run_dir(spark, "incidents")
+    archive = SpanArchive(spark, f"{folder}/archive")
+    archive.load(messages(spark, data_dir))
+    index = IncidentIndex(archive, f"{folder}/index")
+    index.refresh()
+    return index.extract(*window_us)
