@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanscope.operators import calltree, capacity, failures, releases, retention, traces
+from spanscope.operators import calltree, capacity, failures, releases, retention, shapes, traces
 from spanscope.operators.archive import SpanArchive
+from spanscope.operators.decode import decode_spans
 from spanscope.operators.incidents import IncidentIndex
 from spanscope.plans.inputs import decoded, messages, span_table
 from spanscope.plans.spans import DECODED_SPANS_SQL
@@ -185,3 +186,11 @@ def incident_trace_extract(spark: SparkSession, data_dir: str, window_us: tuple[
     index = IncidentIndex(archive, f"{folder}/index")
     index.refresh()
     return index.extract(*window_us)
+
+
+def trace_shape_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call patterns of all traces, to find rare ones and those that newly appeared."""
+    work_dir(spark)  # makes sure reliable checkpoints have a folder
+    records = messages(spark, data_dir).withColumnRenamed("timestamp", "arrived")
+    nodes = decode_spans(records, ("traceId", "id"), keep=("arrived",), with_position=False).where("traceId is not null and id is not null")
+    return shapes.trace_shapes(_tree_spans(spark, data_dir), nodes.groupBy("traceId").agg(F.min("arrived").alias("first_seen")))
