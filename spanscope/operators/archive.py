@@ -1,8 +1,11 @@
 """A span archive by day that daily loads keep free of copies.
 
 A load brings the records that arrived on some dates. Their spans join the day on which they began, however late they come. Copies of a span
-count once in the whole archive, and the copy from the smallest place in the topic is kept, so a load can also move a span to another day. An
-index with a few bytes for each span tells which days hold copies of the spans that a load brings; only these days and the load's own are written anew.
+count once in the whole archive, and the copy from the smallest place in the topic is kept, so a load can also move a span to another day.
+
+A load adds files to the days of its spans and leaves the files of earlier loads as they are, so what it writes depends on what it brings and not on
+what is stored. An index with a few bytes for each span tells which spans are archived already. A load writes these again, merged with their new copies, and
+lists their keys; rows with these keys in the files of earlier loads no longer count. Only a day of which a load brings a good part again is written anew.
 
 What a load writes counts once the list of loads names it, so one that stops half-way changes nothing, and loading dates again does not either. Nothing
 is deleted: ``stale_loads`` tells which folders no day is read from any more.
@@ -23,8 +26,11 @@ from spanscope.operators.decode import decode_spans
 from spanscope.schemas import SPAN, SPAN_FIELDS
 from spanscope.sources.parts import Parts
 
-LOADS = "number int, dates array<date>, load string, days array<string>"
+#: ``days`` were written in full by the load, to the days in ``added`` it added rows; ``again`` counts the archived spans that it brought again.
+LOADS = "number int, dates array<date>, load string, days array<string>, added array<string>, again long"
 KEYS = "key long, load string, day string"
+#: A day is written anew if a load brings at least this share of its spans again.
+REWRITE_SHARE = 0.25
 _PLACE = ("partition", "offset", "position")
 ARCHIVED = StructType(
     [
@@ -56,6 +62,10 @@ def _one_copy(spans: DataFrame) -> DataFrame:
     return found.select("kept.*", "copies")
 
 
+def _by_day(keys: DataFrame) -> dict[str | None, int]:
+    return {row["day"]: row["count"] for row in keys.groupBy("day").count().collect()}
+
+
 class SpanArchive:
     """The archive below ``folder``. Only one load may run at a time."""
 
@@ -71,22 +81,42 @@ class SpanArchive:
         """The arrival dates that have been loaded."""
         return {d for load in self._done() for d in load["dates"]}
 
-    def versions(self) -> dict[str | None, str]:
-        """For each day the load that wrote it last. There are as many as the archive has partitions."""
-        return {day: load["load"] for load in self._done() for day in load["days"]}
+    def versions(self) -> set[tuple[str | None, str]]:
+        """The days with the loads whose files hold their spans."""
+        held: dict[str | None, list[str]] = {}
+        for load in self._done():
+            held |= {day: [load["load"]] for day in load["days"]}
+            for day in load["added"] or ():
+                held.setdefault(day, []).append(load["load"])
+        return {(day, load) for day, loads in held.items() for load in loads}
 
     def stale_loads(self) -> list[str]:
-        return sorted({load["load"] for load in self._done()} - set(self.versions().values()))
+        return sorted({load["load"] for load in self._done()} - {load for _, load in self.versions()})
 
-    def spans(self, days: Collection[str | None] | None = None) -> DataFrame:
-        """The archived spans, of all days or of ``days``: the columns of ARCHIVED without load."""
-        current = {day: load for day, load in self.versions().items() if days is None or day in days}
-        if not current:
-            return self.spark.createDataFrame([], ARCHIVED).drop("load")
+    def written(self, versions: Collection[tuple[str | None, str]]) -> DataFrame:
+        """The rows that loads wrote for days, with the columns of ARCHIVED; also those that no longer count."""
+        if not versions:
+            return self.spark.createDataFrame([], ARCHIVED)
         # Both columns name folders, so only those of the wanted versions are read.
         version = F.concat_ws(" ", "load", F.coalesce("day", F.lit("")))
         rows = self.spark.read.schema(ARCHIVED).parquet(f"{self.folder}/spans")
-        return rows.where(version.isin([f"{load} {day or ''}" for day, load in current.items()])).drop("load")
+        return rows.where(version.isin([f"{load} {day or ''}" for day, load in versions]))
+
+    def spans(self, days: Collection[str | None] | None = None) -> DataFrame:
+        """The archived spans, of all days or of ``days``: the columns of ARCHIVED without load."""
+        rows = self.written([(day, load) for day, load in self.versions() if days is None or day in days])
+        if again := [load["load"] for load in self._done() if load["again"]]:
+            later = self._keys("again", again).select("key", F.col("load").alias("later"))
+            rows = rows.join(later, (_key() == F.col("key")) & (F.col("load") < F.col("later")), "left_anti")
+        return rows.drop("load")
+
+    def _keys(self, table: str, loads: Collection[str]) -> DataFrame:
+        """What ``loads`` wrote to an index: ``keys`` of all spans they brought, or those that were archived ``again``."""
+        return self.spark.read.schema(KEYS).parquet(f"{self.folder}/{table}").where(F.col("load").isin(list(loads)))
+
+    def _add_keys(self, table: str, keys: DataFrame, load: str) -> DataFrame:
+        keys.select("key", F.lit(load).alias("load"), "day").write.partitionBy("load").mode("append").parquet(f"{self.folder}/{table}")
+        return self._keys(table, [load])
 
     def load(self, records: DataFrame, dates: Iterable[date] | None = None) -> None:
         """Bring in the records that arrived on ``dates``, in the session's time zone; by default, on all dates that are not yet loaded."""
@@ -99,23 +129,31 @@ class SpanArchive:
         # The bounds on the record's time are what the scan can use to skip data.
         records = records.where((F.col("timestamp") >= F.lit(new_dates[0])) & (F.col("timestamp") < F.date_add(F.lit(new_dates[-1]), 1)) & arrived.isin(new_dates))
         named = F.col("traceId").isNotNull() & F.col("id").isNotNull()
-        load = uuid.uuid4().hex
+        # Names sort in the order of the loads.
+        load = f"load-{len(done):09d}-{uuid.uuid4().hex}"
 
         keys = decode_spans(records, ("traceId", "id", "kind", "timestamp"), keep=(), with_position=False).where(named)
-        keys.select(_key().alias("key"), F.lit(load).alias("load"), _day().alias("day")).distinct().write.partitionBy("load").mode("append").parquet(f"{self.folder}/keys")
-        index = self.spark.read.schema(KEYS).parquet(f"{self.folder}/keys")
-        new = index.where(F.col("load") == load)
-        counted = index.where(F.col("load").isin([row["load"] for row in done]))
-        touched = new.select("day").union(counted.join(new.select("key"), "key", "left_semi").select("day")).distinct()
-        days = [row["day"] for row in touched.collect()]
+        new = self._add_keys("keys", keys.select(_key().alias("key"), _day().alias("day")).distinct(), load)
+        again, whole = {}, set()
+        if done:
+            before = self._keys("keys", [row["load"] for row in done])
+            repeated = self._add_keys("again", before.join(new.select("key"), "key", "left_semi"), load)
+            if again := _by_day(repeated):
+                stored = _by_day(before)
+                whole = {day for day, count in again.items() if count >= REWRITE_SHARE * stored[day]}
+        added = (_by_day(new).keys() | again.keys()) - whole
 
         spans = decode_spans(records.withColumnRenamed("timestamp", "arrived"), keep=("partition", "offset", "arrived"))
         began = F.to_date(F.timestamp_micros(micros_truncated_to_millis("timestamp")))
         late = F.coalesce(began < F.to_date("arrived"), F.lit(False))
         spans = spans.where(named).withColumns({"copies": F.lit(1).cast("long"), "late": late, "day": _day()}).drop("arrived")
-        merged = _one_copy(spans.unionByName(self.spans(days))).withColumn("load", F.lit(load))
+        if again:
+            archived = self.spans(again.keys() - whole).join(repeated.select("key"), _key() == F.col("key"), "left_semi")
+            spans = spans.unionByName(archived).unionByName(self.spans(whole))
+        merged = _one_copy(spans).withColumn("load", F.lit(load))
         merged.hint("rebalance", "day").write.partitionBy("load", "day").mode("append").parquet(f"{self.folder}/spans")
-        self._loads.write(self.spark.createDataFrame([(len(done), new_dates, load, days)], LOADS).coalesce(1), len(done))
+        row = (len(done), new_dates, load, list(whole), list(added), sum(again.values()))
+        self._loads.write(self.spark.createDataFrame([row], LOADS).coalesce(1), len(done))
 
     def by_day(self) -> DataFrame:
         """For each day its spans, and those whose kept copy arrived on a later date."""

@@ -1,6 +1,6 @@
 """Traces that were active in a time window, found without searching all spans.
 
-An index beside the span archive holds one row for each trace and day: the first start and the last end of the trace's spans of that day. A window
+An index beside the span archive holds one row for each trace, day and load: the first start and the last end of the spans that the load filed there. A window
 is first compared with these, which gives every affected trace and perhaps some that paused during the window. Only the days on which these traces have spans are then read.
 """
 
@@ -32,24 +32,22 @@ class IncidentIndex:
         return F.concat_ws(" ", "load", F.coalesce("day", F.lit("")))
 
     def refresh(self) -> None:
-        """Index the days that loads have written since the last refresh."""
+        """Index what loads have written since the last refresh."""
         parts = self._parts.live()
         done = {tuple(row) for row in self._parts.read().select("day", "load").distinct().collect()}
-        new = {day: load for day, load in self.archive.versions().items() if (day, load) not in done}
+        new = self.archive.versions() - done
         if not new:
             return
-        load = F.coalesce(*(F.when(F.col("day").eqNullSafe(F.lit(day)), F.lit(load)) for day, load in new.items()))
         start = F.col("timestamp").cast("decimal(20,0)")
-        traces = self.archive.spans(set(new)).groupBy(F.xxhash64("traceId").alias("trace"), "day").agg(F.min(start).alias("first"), F.max(span_end()).cast("decimal(20,0)").alias("last"))
-        rows = traces.select("trace", "first", "last", load.alias("load"), "day")
-        self._parts.write(rows, len(parts), partition_by=("load", "day"))
+        traces = self.archive.written(new).groupBy(F.xxhash64("traceId").alias("trace"), "load", "day").agg(F.min(start).alias("first"), F.max(span_end()).cast("decimal(20,0)").alias("last"))
+        self._parts.write(traces.select("trace", "first", "last", "load", "day"), len(parts), partition_by=("load", "day"))
 
     def extract(self, from_us: int, to_us: int) -> DataFrame:
         """All spans of every trace with a span that began before ``to_us`` and ended at or after ``from_us``.
 
         in_window tells which spans those are. Spans without a time are never among them, but come with their trace.
         """
-        current = [f"{load} {day or ''}" for day, load in self.archive.versions().items()]
+        current = [f"{load} {day or ''}" for day, load in self.archive.versions()]
         index = self._parts.read().where(self._version().isin(current))
         near = index.where((F.col("first") < to_us) & (F.col("last") >= from_us)).select("trace").distinct()
         days = {row["day"] for row in index.join(near, "trace", "left_semi").select("day").distinct().collect()}

@@ -72,6 +72,34 @@ def test_a_load_can_move_a_span_to_another_day(spark, tmp_path):
     assert archive.spans(["2025-06-01"]).count() == 1 and len(archive.stale_loads()) == 1
 
 
+def test_loads_write_what_they_bring_and_not_whole_days(spark, tmp_path):
+    noon = int(BASE_TS.timestamp() * 1_000_000)
+    archive, stored = SpanArchive(spark, str(tmp_path)), f"{tmp_path}/spans"
+
+    def load(day, partition, *spans):
+        values = ['{"traceId": "t", "id": "%s", "timestamp": %d}' % (name, noon + moved * 86_400_000_000) for name, moved in spans]
+        archive.load(records(spark, values, partition=partition, times=[BASE_TS + timedelta(days=day)] * len(values)))
+        return spark.read.parquet(stored).count()
+
+    def found():
+        return {r.id: (r.day, r.partition, r.copies) for r in archive.spans().collect()}
+
+    day, before = "2025-06-02", "2025-06-01"
+    assert load(0, 5, *((str(i), 0) for i in range(20))) == 20
+    # One late span, then copies of archived ones: "1" stays as it is, "2" moves to the day before.
+    assert load(1, 6, ("late", 0)) == 21
+    assert load(2, 6, ("1", 0)) == 22
+    assert load(3, 4, ("2", -1)) == 23
+    want = {str(i): (day, 5, 1) for i in range(20)} | {"late": (day, 6, 1), "1": (day, 5, 2), "2": (before, 4, 2)}
+    assert found() == want and archive.stale_loads() == []
+    assert {r.id for r in archive.spans([day]).collect()} == want.keys() - {"2"}
+    # Most of the day comes again, and all of the day before: both are written anew, and no earlier file is needed.
+    load(4, 7, *((str(i), 0) for i in range(15)))
+    assert found() == {name: (at, partition, copies + (name.isdigit() and int(name) < 15)) for name, (at, partition, copies) in want.items()}
+    assert len(archive.stale_loads()) == 4
+    assert {r.day: (r.spans, r.late_spans) for r in archive.by_day().collect()} == {day: (20, 1), before: (1, 1)}
+
+
 def test_a_load_that_died_changes_nothing(spark, tmp_path, monkeypatch):
     archive, rows = SpanArchive(spark, str(tmp_path)), records(spark, ['{"traceId": "t", "id": "a", "timestamp": 1748866000000000}'])
     with monkeypatch.context() as patch:
