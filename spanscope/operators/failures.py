@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from spanscope.operators.filters import has_tag, service_col
 
-SPAN_KEY = ("traceId", "id", "kind")
 PROPERTIES = "array<struct<key:string,value:string>>"
 
 
@@ -31,20 +30,20 @@ def failure_patterns(spans: DataFrame, support: float = 0.01, cut_lineage=lambda
     """
     if not 0 < support <= 1:
         raise ValueError(f"support must be above 0 and at most 1, got {support}")
-    rows = cut_lineage(spans.select(*SPAN_KEY, has_tag("error").alias("failed"), properties().alias("properties")))
+    rows = cut_lineage(spans.select(has_tag("error").alias("failed"), properties().alias("properties")))
     n_failed, n = rows.agg(F.count(F.when(F.col("failed"), 1)), F.count(F.lit(1))).first()
     least = max(1, math.ceil(Decimal(str(support)) * n_failed))
     frequent = rows.where("failed").select(F.explode("properties").alias("property")).groupBy("property").count().where(F.col("count") >= least)
     frequent = cut_lineage(frequent.select("property", F.row_number().over(Window.orderBy("property")).alias("place")))
 
-    held = rows.select(*SPAN_KEY, "failed", F.explode("properties").alias("property")).join(F.broadcast(frequent), "property")
-    held = held.groupBy(*SPAN_KEY, "failed").agg(F.array_sort(F.collect_list("place")).alias("places"))
-    # Each place with itself, for the property alone, and with all later ones.
-    pairs = F.transform("places", lambda a, i: F.transform(F.slice("places", i + 1, F.size("places")), lambda b: F.struct(a.alias("first"), b.alias("second"))))
-    counts = held.select("failed", F.inline(F.flatten(pairs))).groupBy("first", "second").agg(
+    first, second = (frequent.select(F.col("place").alias(at), F.col("property").alias(f"{at}_property")) for at in ("first", "second"))
+    # Each frequent property with itself, for the property alone, and with the frequent ones that follow in the same span.
+    held = rows.select("failed", "properties", F.posexplode("properties").alias("i", "first_property")).join(F.broadcast(first), "first_property")
+    following = F.explode(F.slice("properties", F.col("i") + 1, F.size("properties")))
+    pairs = held.select("failed", "first", following.alias("second_property")).join(F.broadcast(second), "second_property")
+    counts = pairs.groupBy(F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second")).agg(
         F.count(F.when(F.col("failed"), 1)).alias("failed"), F.count(F.lit(1)).alias("spans")
     )
-    first, second = (frequent.select(F.col("place").alias(at), F.col("property").alias(f"{at}_property")) for at in ("first", "second"))
     named = counts.where(F.col("failed") >= least).join(F.broadcast(first), "first").join(F.broadcast(second), "second")
     other = F.when(F.col("first") != F.col("second"), F.col("second_property"))
     return named.select(

@@ -7,7 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from spanscope.operators import capacity, releases, retention
+from spanscope.operators import capacity, failures, releases, retention
 from spanscope.plans import traces
 from tests import brute
 
@@ -138,3 +138,21 @@ def test_failure_patterns(spark, case):
     got = {tuple(r)[:4]: tuple(r)[4:] for r in traces.failure_pattern_report(spark, d, 0.05).collect()}
     assert got.keys() == want.keys() and want
     assert all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_failure_patterns_do_not_regroup_spans(spark):
+    """Pairs are counted where their span lies, so that only counts are shuffled, also for spans with null values and without properties."""
+    endpoint = "struct<serviceName:string,ipv4:string>"
+    rows = [
+        ("t", "1", None, None, {"error": "", "a": "x", "b": None}, ("s", None), None),
+        ("t", "2", "CLIENT", "", {"error": "true", "a": "x"}, ("s", "h"), ("r", None)),
+        ("t", "3", "CLIENT", "", {"a": "x", "b": "y"}, ("s", "h"), None),
+        ("t", "4", None, None, None, None, None),
+    ]
+    spans = spark.createDataFrame(rows, f"traceId string, id string, kind string, name string, tags map<string,string>, localEndpoint {endpoint}, remoteEndpoint {endpoint}")
+    report = failures.failure_patterns(spans, 1)
+    assert {tuple(r) for r in report.collect()} == {
+        ("service", "s", None, None, 2, 3, 2 / 3 / 0.5), ("tag:a", "x", None, None, 2, 3, 2 / 3 / 0.5), ("service", "s", "tag:a", "x", 2, 3, 2 / 3 / 0.5),
+    }
+    planned = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert planned.count("Exchange hashpartitioning") == 1
