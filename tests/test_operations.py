@@ -2,12 +2,14 @@
 
 import collections
 import os
+import re
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from spanscope.operators import capacity, failures, releases, retention
+from spanscope.operators.traces import dedup_spans
 from spanscope.plans import traces
 from tests import brute
 
@@ -156,3 +158,14 @@ def test_failure_patterns_do_not_regroup_spans(spark):
     }
     planned = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
     assert planned.count("Exchange hashpartitioning") == 1
+
+
+def test_single_spans_carry_their_ids_once(spark):
+    rows = [(0, 2, 0, "t", "1", None, "late"), (0, 1, 0, "t", "1", None, "first"), (0, 1, 1, "t", "1", "SERVER", None), (0, 3, 0, None, "1", None, "x"), (0, 4, 0, "t", None, None, "x")]
+    decoded = spark.createDataFrame(rows, "partition int, offset long, position int, traceId string, id string, kind string, name string")
+    spans = dedup_spans(decoded, ("kind", "name", "traceId"))
+    assert spans.columns == ["kind", "name", "traceId", "copies"]
+    assert {tuple(r) for r in spans.collect()} == {(None, "first", "t", 2), ("SERVER", None, "t", 1)}
+    assert sorted(r.copies for r in dedup_spans(decoded, ("traceId", "id")).collect()) == [1, 2]
+    chosen = re.search(r"min_by\(\w*struct\(([^()]*)\)", spans._jdf.queryExecution().optimizedPlan().toString())[1]
+    assert "name" in chosen and "traceId" not in chosen and "kind" not in chosen
