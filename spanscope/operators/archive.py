Span archive: a load decodes its records once and scans its key index once

Symptom: each load of span_archive_daily read and decoded its records twice, first for the key index and then for the archive, and read the whole index a second time to count its keys for each day.
Evidence: 17 loads of 74,604 records read 3,475,503 rows in all.
Fix: the decoded spans wait on disk while a load runs and feed both steps. The list of loads keeps the number of keys for each day; for loads listed without these numbers, the index is still counted.
Effect: at 1 GB of input CPU 1344 -> 1121 s, shuffle 4.86 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 16.26 -> 10.50 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 6304 -> 4602 s, shuffle 30.00 -> 30.00 GB, spill 0.00 -> 0.00 GB, read 96.47 -> 62.40 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1348 -> 1050 s, shuffle 4.86 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 16.26 -> 10.50 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -14,9 +14,11 @@ is deleted: ``stale_loads`` tells which folders no day is read from any more.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
@@ -27,7 +29,8 @@ from spanscope.schemas import SPAN, SPAN_FIELDS
 from spanscope.sources.parts import Parts
 
 #: ``days`` were written in full by the load, to the days in ``added`` it added rows; ``again`` counts the archived spans that it brought again.
-LOADS = "number int, dates array<date>, load string, days array<string>, added array<string>, again long"
+#: ``brought`` has the number of keys that the load added to the index for each day.
+LOADS = "number int, dates array<date>, load string, days array<string>, added array<string>, again long, brought array<struct<day: string, keys: long>>"
 KEYS = "key long, load string, day string"
 #: A day is written anew if a load brings at least this share of its spans again.
 REWRITE_SHARE = 0.25
@@ -90,6 +93,15 @@ class SpanArchive:
                 held.setdefault(day, []).append(load["load"])
         return {(day, load) for day, loads in held.items() for load in loads}
 
+    def _stored(self, done: Iterable[Row]) -> Counter[str | None]:
+        """The number of keys in the index for each day, without reading the index."""
+        # Lists written before these numbers were kept lack them.
+        uncounted = [load["load"] for load in done if load["brought"] is None]
+        stored = Counter(_by_day(self._keys("keys", uncounted)) if uncounted else {})
+        for load in done:
+            stored.update({day["day"]: day["keys"] for day in load["brought"] or ()})
+        return stored
+
     def stale_loads(self) -> list[str]:
         return sorted({load["load"] for load in self._done()} - {load for _, load in self.versions()})
 
@@ -128,31 +140,39 @@ class SpanArchive:
             return
         # The bounds on the record's time are what the scan can use to skip data.
         records = records.where((F.col("timestamp") >= F.lit(new_dates[0])) & (F.col("timestamp") < F.date_add(F.lit(new_dates[-1]), 1)) & arrived.isin(new_dates))
+        spans = decode_spans(records.withColumnRenamed("timestamp", "arrived"), keep=("partition", "offset", "arrived"))
         named = F.col("traceId").isNotNull() & F.col("id").isNotNull()
+        began = F.to_date(F.timestamp_micros(micros_truncated_to_millis("timestamp")))
+        late = F.coalesce(began < F.to_date("arrived"), F.lit(False))
+        spans = spans.where(named).withColumns({"copies": F.lit(1).cast("long"), "late": late, "day": _day()}).drop("arrived")
+        # The index and the archive both need the decoded spans. They wait on disk, so a load of any size takes no memory for them.
+        spans.persist(StorageLevel.DISK_ONLY)
+        try:
+            self._add(spans, new_dates, done)
+        finally:
+            spans.unpersist()
+
+    def _add(self, spans: DataFrame, dates: list[date], done: list[Row]) -> None:
+        """Archive the spans that arrived on ``dates``, after the loads in ``done``."""
         # Names sort in the order of the loads.
         load = f"load-{len(done):09d}-{uuid.uuid4().hex}"
-
-        keys = decode_spans(records, ("traceId", "id", "kind", "timestamp"), keep=(), with_position=False).where(named)
-        new = self._add_keys("keys", keys.select(_key().alias("key"), _day().alias("day")).distinct(), load)
+        new = self._add_keys("keys", spans.select(_key().alias("key"), "day").distinct(), load)
         again, whole = {}, set()
         if done:
             before = self._keys("keys", [row["load"] for row in done])
             repeated = self._add_keys("again", before.join(new.select("key"), "key", "left_semi"), load)
             if again := _by_day(repeated):
-                stored = _by_day(before)
+                stored = self._stored(done)
                 whole = {day for day, count in again.items() if count >= REWRITE_SHARE * stored[day]}
-        added = (_by_day(new).keys() | again.keys()) - whole
+        brought = _by_day(new)
+        added = (brought.keys() | again.keys()) - whole
 
-        spans = decode_spans(records.withColumnRenamed("timestamp", "arrived"), keep=("partition", "offset", "arrived"))
-        began = F.to_date(F.timestamp_micros(micros_truncated_to_millis("timestamp")))
-        late = F.coalesce(began < F.to_date("arrived"), F.lit(False))
-        spans = spans.where(named).withColumns({"copies": F.lit(1).cast("long"), "late": late, "day": _day()}).drop("arrived")
         if again:
             archived = self.spans(again.keys() - whole).join(repeated.select("key"), _key() == F.col("key"), "left_semi")
             spans = spans.unionByName(archived).unionByName(self.spans(whole))
         merged = _one_copy(spans).withColumn("load", F.lit(load))
         merged.hint("rebalance", "day").write.partitionBy("load", "day").mode("append").parquet(f"{self.folder}/spans")
-        row = (len(done), new_dates, load, list(whole), list(added), sum(again.values()))
+        row = (len(done), dates, load, list(whole), list(added), sum(again.values()), list(brought.items()))
         self._loads.write(self.spark.createDataFrame([row], LOADS).coalesce(1), len(done))
 
     def by_day(self) -> DataFrame:

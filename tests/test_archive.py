@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from spanscope.functions.time import hour_label
+from spanscope.operators import archive as archive_module
 from spanscope.operators.archive import SpanArchive
 from spanscope.operators.decode import decode_spans
 from spanscope.operators.refresh import OperationReport
@@ -110,6 +112,36 @@ def test_a_load_that_died_changes_nothing(spark, tmp_path, monkeypatch):
     assert [r.copies for r in archive.spans().collect()] == [1]
 
 
+def test_a_load_reads_its_inputs_once(spark, tmp_path, monkeypatch):
+    noon = int(BASE_TS.timestamp() * 1_000_000)
+    values = ['{"traceId": "t", "id": "%s", "timestamp": %d}' % (i, noon) for i in range(4)] + ['{"traceId": "t", "timestamp": 1}', "{", None]
+    table, read = records(spark, values), spark.sparkContext.accumulator(0)
+
+    def seen(rows):
+        for batch in rows:
+            read.add(batch.num_rows)
+            yield batch
+
+    archive, counted = SpanArchive(spark, str(tmp_path)), []
+    monkeypatch.setattr(archive_module, "_by_day", lambda keys, count=archive_module._by_day: counted.append(keys) or count(keys))
+    archive.load(table.mapInArrow(seen, table.schema), [date(2025, 6, 2)])
+    assert read.value == len(values)
+    # The next load brings one span again. Only what it wrote itself is counted, not what the index held before.
+    archive.load(records(spark, values[:1], partition=1, times=[BASE_TS + timedelta(days=1)]), [date(2025, 6, 3)])
+    assert [keys.count() for keys in counted] == [4, 1, 1]
+    assert {r.id: r.copies for r in archive.spans().collect()} == {"0": 2, "1": 1, "2": 1, "3": 1}
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_loads_listed_without_numbers_of_keys(spark, tmp_path):
+    noon = int(BASE_TS.timestamp() * 1_000_000)
+    values = ['{"traceId": "t", "id": "%s", "timestamp": %d}' % (i, noon) for i in range(10)]
+    archive = SpanArchive(spark, str(tmp_path))
+    archive.load(records(spark, values))
+    (first,) = archive._done()
+    assert archive._stored([first]) == archive._stored([Row(**first.asDict() | {"brought": None})]) == {"2025-06-02": 10}
+
+
 def test_daily_job(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     assert {r.day: (r.spans, r.late_spans) for r in traces.span_archive_daily(spark, data_dir).collect()} == plain_days(spark, data_dir)
